@@ -1,0 +1,207 @@
+"""Replay an archived feed as a stream, one arrival batch per micro-batch.
+
+A feed archive is a Parquet table in which every row carries the number of
+the batch that delivered it (``batch_no``). Reading it with
+``spark.readStream.format("arrival_replay")`` delivers those batches in
+increasing order, ``batches_per_trigger`` at a time, so a streaming job sees
+exactly the arrival order and event-time progress of the original feed: the
+watermark of each micro-batch is the one the live job would have had.
+
+Offsets are batch numbers, so a restarted query resumes after the last
+committed batch, and ``until_batch`` stops delivery at a chosen batch the
+way an ending offset does. Rows are read inside tasks with Arrow, filtered
+on the batch range, so the driver only ever holds the list of batch numbers.
+
+Consecutive batches may share a micro-batch when that cannot change a
+result: ``batches_per_trigger`` caps how many, and ``starts_path`` names a
+Parquet file of batch numbers that must each begin a new micro-batch (for a
+watermarked job, the batches holding quotes that are late against their own
+watermark). Stateless jobs can merge batches freely.
+
+Options: ``path`` (required), ``batch_column`` (default ``batch_no``),
+``batches_per_trigger`` (default 1), ``starts_path`` (default: none),
+``until_batch`` (default: no limit).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+FORMAT = "arrival_replay"
+
+_ARROW_TO_DDL = {
+    "int8": "tinyint",
+    "int16": "smallint",
+    "int32": "int",
+    "int64": "bigint",
+    "float": "float",
+    "double": "double",
+    "string": "string",
+    "large_string": "string",
+    "bool": "boolean",
+    "date32[day]": "date",
+}
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _dataset(path: str):
+    import pyarrow.dataset as ds
+
+    return ds.dataset(_local(path), format="parquet")
+
+
+def _ddl(arrow_type) -> str:
+    import pyarrow as pa
+
+    if pa.types.is_timestamp(arrow_type):
+        return "timestamp" if arrow_type.tz is not None else "timestamp_ntz"
+    name = str(arrow_type)
+    if name not in _ARROW_TO_DDL:
+        raise TypeError(f"column type {name} is not supported by {FORMAT}")
+    return _ARROW_TO_DDL[name]
+
+
+class BatchRange(InputPartition):
+    """Rows of one file whose batch number lies in ``(after, upto]``."""
+
+    def __init__(self, file: str, after: int, upto: int):
+        self.file = file
+        self.after = after
+        self.upto = upto
+
+
+class ArrivalReplayReader(DataSourceStreamReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.batch_column = options.get("batch_column", "batch_no")
+        self.per_trigger = int(options.get("batches_per_trigger", "1"))
+        until = options.get("until_batch")
+        self.until = int(until) if until not in (None, "") else None
+        self.starts_path = options.get("starts_path") or None
+        self.columns = [f.name for f in schema.fields]
+        self._batches: list[int] | None = None
+        self._starts: list[int] | None = None
+        self._current: int | None = None
+
+    # Batch numbers present in the archive, in order: one small integer per
+    # arrival batch, the only thing the driver keeps.
+    def _batch_numbers(self) -> list[int]:
+        if self._batches is None:
+            import pyarrow.compute as pc
+
+            column = _dataset(self.path).to_table(columns=[self.batch_column]).column(0)
+            values = pc.unique(column.drop_null()).to_pylist()
+            self._batches = sorted(v for v in values if self.until is None or v <= self.until)
+        return self._batches
+
+    def _start_numbers(self) -> list[int]:
+        if self._starts is None:
+            if self.starts_path is None:
+                self._starts = []
+            else:
+                import pyarrow.compute as pc
+
+                column = _dataset(self.starts_path).to_table().column(0)
+                self._starts = sorted(pc.unique(column.drop_null()).to_pylist())
+        return self._starts
+
+    def _group_end(self, first: int) -> int:
+        """Index of the last batch of the micro-batch that begins at index ``first``."""
+        import bisect
+
+        batches = self._batch_numbers()
+        last = min(first + self.per_trigger, len(batches)) - 1
+        starts = self._start_numbers()
+        cut = bisect.bisect_right(starts, batches[first])
+        if cut < len(starts):
+            before_next_start = bisect.bisect_left(batches, starts[cut]) - 1
+            last = min(last, before_next_start)
+        return max(last, first)
+
+    def initialOffset(self) -> dict:
+        batches = self._batch_numbers()
+        return {"batch": (batches[0] - 1) if batches else -1}
+
+    def latestOffset(self) -> dict:
+        if self._current is None:
+            self._current = self.initialOffset()["batch"]
+        import bisect
+
+        batches = self._batch_numbers()
+        nxt = bisect.bisect_right(batches, self._current)
+        if nxt < len(batches):
+            self._current = batches[self._group_end(nxt)]
+        return {"batch": self._current}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        if self._current is None:
+            self._current = end["batch"]
+        if start["batch"] >= end["batch"]:
+            return []
+        return [BatchRange(f, start["batch"], end["batch"]) for f in _dataset(self.path).files]
+
+    def commit(self, end: dict) -> None:
+        if self._current is None:
+            self._current = end["batch"]
+
+    def read(self, partition: BatchRange) -> Iterator:
+        import pyarrow.dataset as ds
+
+        key = ds.field(self.batch_column)
+        table = ds.dataset(partition.file, format="parquet").to_table(
+            columns=self.columns, filter=(key > partition.after) & (key <= partition.upto)
+        )
+        yield from table.to_batches()
+
+
+class ArrivalReplay(DataSource):
+    """Stream source that replays a feed archive by arrival batch."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        arrow_schema = _dataset(self.options["path"]).schema
+        return ", ".join(f"`{f.name}` {_ddl(f.type)}" for f in arrow_schema)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return ArrivalReplayReader(self.options, schema)
+
+
+def register(spark) -> None:
+    """Make ``arrival_replay`` available to ``spark.readStream.format``.
+
+    The source's code is shipped by value, so workers need not be able to
+    import this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ArrivalReplay)
+
+
+def replay_stream(
+    spark,
+    path: str,
+    *,
+    until_batch: int | None = None,
+    batches_per_trigger: int = 1,
+    starts_path: str | None = None,
+):
+    """A streaming DataFrame replaying the archive at ``path`` by arrival batch."""
+    register(spark)
+    reader = spark.readStream.format(FORMAT).option("path", path)
+    reader = reader.option("batches_per_trigger", str(batches_per_trigger))
+    if starts_path is not None:
+        reader = reader.option("starts_path", starts_path)
+    if until_batch is not None:
+        reader = reader.option("until_batch", str(until_batch))
+    return reader.load()
