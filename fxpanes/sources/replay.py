@@ -18,6 +18,12 @@ Parquet file of batch numbers that must each begin a new micro-batch (for a
 watermarked job, the batches holding quotes that are late against their own
 watermark). Stateless jobs can merge batches freely.
 
+A live query that keeps up with its feed runs an empty micro-batch between
+two arrivals, which advances the watermark; Spark drops late rows against
+the watermark of the micro-batch before, so only then does a batch's
+lateness take every earlier batch into account. The replay reproduces this
+by giving each listed start an empty micro-batch just before it.
+
 Options: ``path`` (required), ``batch_column`` (default ``batch_no``),
 ``batches_per_trigger`` (default 1), ``starts_path`` (default: none),
 ``until_batch`` (default: no limit).
@@ -125,31 +131,37 @@ class ArrivalReplayReader(DataSourceStreamReader):
             last = min(last, before_next_start)
         return max(last, first)
 
+    # An offset is the last delivered batch and whether an empty micro-batch
+    # (a pause) has followed it.
     def initialOffset(self) -> dict:
         batches = self._batch_numbers()
-        return {"batch": (batches[0] - 1) if batches else -1}
+        return {"batch": (batches[0] - 1) if batches else -1, "pause": 0}
 
     def latestOffset(self) -> dict:
         if self._current is None:
-            self._current = self.initialOffset()["batch"]
+            self._current = self.initialOffset()
         import bisect
 
         batches = self._batch_numbers()
-        nxt = bisect.bisect_right(batches, self._current)
+        nxt = bisect.bisect_right(batches, self._current["batch"])
         if nxt < len(batches):
-            self._current = batches[self._group_end(nxt)]
-        return {"batch": self._current}
+            starts_here = batches[nxt] in set(self._start_numbers())
+            if starts_here and not self._current["pause"]:
+                self._current = {"batch": self._current["batch"], "pause": 1}
+            else:
+                self._current = {"batch": batches[self._group_end(nxt)], "pause": 0}
+        return dict(self._current)
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         if self._current is None:
-            self._current = end["batch"]
+            self._current = dict(end)
         if start["batch"] >= end["batch"]:
             return []
         return [BatchRange(f, start["batch"], end["batch"]) for f in _dataset(self.path).files]
 
     def commit(self, end: dict) -> None:
         if self._current is None:
-            self._current = end["batch"]
+            self._current = dict(end)
 
     def read(self, partition: BatchRange) -> Iterator:
         import pyarrow.dataset as ds

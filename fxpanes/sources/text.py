@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,42 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.when(bare.startswith(F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 
-def scan_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+_UTF8_BOM = b"\xef\xbb\xbf"
+
+
+def _restore_byte_order_marks(batches):
+    """Put back the byte-order mark Hadoop's line reader strips from a file's
+    first line. Runs per partition: rows of a split arrive in file order, so
+    the first row of the split that starts at offset 0 is the file's first
+    line."""
+    from urllib.parse import unquote
+
+    import pyarrow.fs as pafs
+
+    marked: dict[str, bool] = {}
+
+    def starts_with_bom(uri: str) -> bool:
+        if uri not in marked:
+            filesystem, path = pafs.FileSystem.from_uri(unquote(uri))
+            with filesystem.open_input_stream(path) as stream:
+                marked[uri] = stream.read(3) == _UTF8_BOM
+        return marked[uri]
+
+    previous = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        split = pdf["_file"] + "\x00" + pdf["_start"].astype(str)
+        first = split.ne(split.shift(1))
+        first.iloc[0] = split.iloc[0] != previous
+        previous = split.iloc[-1]
+        for i in pdf.index[first & (pdf["_start"] == 0)]:
+            if starts_with_bom(pdf.at[i, "_file"]):
+                pdf.at[i, "value"] = "\ufeff" + pdf.at[i, "value"]
+        yield pdf[["value", "_file"]]
+
+
+def scan_lines(spark: SparkSession, root: str, recursive: bool = True, keep_bom: bool = True) -> DataFrame:
     """Read every file under ``root`` as text: ``value`` and ``path``.
 
     ``value`` is a line without its terminator; nothing is parsed, trimmed or
@@ -35,6 +71,11 @@ def scan_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
     ``path`` is the file's path relative to ``root``. Nested date folders are
     read too. Compressed files are read through their codec. A root that
     matches no file raises :class:`NoInputFiles`.
+
+    Spark's line reader drops a UTF-8 byte-order mark at the start of a
+    file. With ``keep_bom`` it is put back in one ordered pass over each
+    split, in Arrow batches and without a shuffle; a mark inside a compressed
+    file is not restored. Without ``keep_bom`` the scan stays in the JVM.
     """
     reader = spark.read.format("text")
     if recursive:
@@ -47,7 +88,13 @@ def scan_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
         raise
     if raw.rdd.getNumPartitions() == 0:
         raise NoInputFiles(f"no input files under {root}")
-    return raw.select(
-        F.col("value"),
-        relative_path(F.col("_metadata.file_path"), root).alias("path"),
+    if not keep_bom:
+        return raw.select(F.col("value"), relative_path(F.col("_metadata.file_path"), root).alias("path"))
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    located = raw.select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")
     )
+    restored = located.mapInPandas(_restore_byte_order_marks, "value string, _file string")
+    return restored.select("value", relative_path(F.col("_file"), root).alias("path"))
