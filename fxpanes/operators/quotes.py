@@ -44,8 +44,21 @@ def assign_event_time(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     stamped = _with_fields(lines, value_col).withColumn(
         "ts", quote_time(field_at(F.col(_FIELDS), TIME))
-    )
-    return stamped.where(F.col("ts").isNotNull()).drop(_FIELDS)
+    ).drop(_FIELDS)
+    return _keep_parsed(stamped, list(lines.columns) + ["ts"])
+
+
+def _keep_parsed(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep the rows whose ``ts`` parsed, each line giving at most one row.
+
+    This is a generator rather than a filter on purpose: Catalyst pushes a
+    filter below the projection that parses the line and would parse it
+    again for every predicate, but it cannot push one through a generator's
+    output, so every line is split and parsed exactly once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    one = F.when(F.col("ts").isNotNull(), F.array(row))
+    return typed.select(F.explode(one).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def quote_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -74,7 +87,7 @@ def parse_quotes(lines: DataFrame, value_col: str = "value", keep: tuple[str, ..
     the file path or the micro-batch number.
     """
     typed = quote_fields(lines, value_col)
-    return typed.where(F.col("ts").isNotNull()).select(*QUOTE_COLUMNS, *keep)
+    return _keep_parsed(typed, [*QUOTE_COLUMNS, *keep])
 
 
 def filter_pair(quotes: DataFrame, pair: str = DEFAULT_PAIR, currency_col: str = "currency") -> DataFrame:
