@@ -80,10 +80,13 @@ def window_average(
     quotes, bid, ask = _prices(quotes, on_bad_price, scale)
 
     if scale is not None:
+        # Prices are fixed before windowing, so each quote is rounded once
+        # rather than once per window it falls in.
+        quotes = quotes.withColumn("_bu", price_units(bid, scale)).withColumn("_au", price_units(ask, scale))
         parts = {
-            "b": F.sum(price_units(bid, scale)),
-            "a": F.sum(price_units(ask, scale)),
-            "s": F.sum(price_units(ask, scale) - price_units(bid, scale)),
+            "b": F.sum("_bu"),
+            "a": F.sum("_au"),
+            "s": F.sum(F.col("_au") - F.col("_bu")),
         }
     else:
         parts = {"b": F.sum(bid), "a": F.sum(ask), "s": F.sum(ask - bid)}
