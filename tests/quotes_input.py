@@ -11,7 +11,7 @@ def lines(spark: SparkSession, values: list[str], path: str = "landing/fx-quotes
     return spark.createDataFrame([(v, path) for v in values], "value string, path string")
 
 
-# Golden quotes: prices and means are exact in binary.
+# Golden quotes, made up for the tests: prices and means are exact in binary.
 GOLDEN = [
     "LDN,GBP/USD,2014-01-01 00:00:00.000000,1.50000,1.75000",
     "LDN,GBP/USD,2014-01-01 00:00:59.999999,1.75000,2.00000",

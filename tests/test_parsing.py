@@ -11,7 +11,7 @@ from fxpanes.operators.aggregates import window_average
 from fxpanes.operators.lines import classify_lines
 from fxpanes.operators.quotes import filter_pair, parse_quotes
 
-# (line, class the line falls in)
+# Made-up quote lines, many broken on purpose: (line, class the line falls in).
 CASES = [
     ("venue,currency,time,bid,ask", "bad_time"),
     ("\ufeffvenue,currency,time,bid,ask", "bad_time"),

@@ -14,6 +14,9 @@ def test_moving_average_has_one_exchange_and_no_python(spark, small_tables):
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
     assert "Expand" in plan
+    # The shuffle hashes on the window as well as the series, so one busy
+    # venue is spread over as many tasks as it has windows.
+    assert "hashpartitioning(venue" in plan and "window_start" in plan.split("hashpartitioning(")[1].split(")")[0]
     pushed = plan[plan.index("PushedFilters: [") :].split("]")[0]
     for column in ("currency", "bid", "ask", "ts"):
         assert f"IsNotNull({column})" in pushed

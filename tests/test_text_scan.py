@@ -16,6 +16,7 @@ def _write(path, text: str, opener=open):
 
 
 def test_nested_files_with_bom_and_blank_lines(spark, scratch):
+    # Made-up landed files with a byte-order mark, a blank line and broken lines.
     root = scratch / "landing"
     _write(root / "fx" / "2021-03-01" / "a.csv", "\ufeffvenue,currency,time,bid,ask\nLDN,GBP/USD,x\n\nlast\n")
     _write(root / "fx" / "2021-03-02" / "b.csv", "venue,currency,time,bid,ask\nNYC,EUR/USD,y\n")
