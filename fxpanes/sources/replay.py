@@ -1,19 +1,21 @@
-"""Replay an archived feed as a stream, one arrival batch per micro-batch.
+"""Replay an archived feed as a stream, by arrival batch.
 
 A feed archive is a Parquet table in which every row carries the number of
 the batch that delivered it (``batch_no``). Reading it with
 ``spark.readStream.format("arrival_replay")`` delivers those batches in
-increasing order, ``batches_per_trigger`` at a time, so a streaming job sees
+increasing order, by default one batch number per micro-batch, so a streaming job sees
 exactly the arrival order and event-time progress of the original feed: the
 watermark of each micro-batch is the one the live job would have had.
 
 Offsets are batch numbers, so a restarted query resumes after the last
 committed batch, and ``until_batch`` stops delivery at a chosen batch the
-way an ending offset does. Rows are read inside tasks with Arrow, filtered
-on the batch range, so the driver only ever holds the list of batch numbers.
+way an ending offset does. The driver reads only Parquet footers (the batch
+range of each file); rows are read inside tasks with Arrow, filtered on the
+micro-batch's range, and files outside the range are not opened.
 
 Consecutive batches may share a micro-batch when that cannot change a
-result: ``batches_per_trigger`` caps how many, and ``starts_path`` names a
+result: ``batches_per_trigger`` caps how many batch numbers one micro-batch
+may span, and ``starts_path`` names a
 Parquet file of batch numbers that must each begin a new micro-batch (for a
 watermarked job, the batches holding quotes that are late against their own
 watermark). Stateless jobs can merge batches freely.
@@ -83,6 +85,31 @@ class BatchRange(InputPartition):
         self.upto = upto
 
 
+def _file_ranges(path: str, column: str) -> list[tuple[str, int, int]]:
+    """``(file, least, greatest)`` batch number of every file, from Parquet
+    row-group statistics; a file without statistics is read for its column."""
+    import pyarrow.compute as pc
+
+    ranges = []
+    for fragment in _dataset(path).get_fragments():
+        least = greatest = None
+        try:
+            fragment.ensure_complete_metadata()
+            for group in fragment.row_groups:
+                stats = group.statistics.get(column) if group.statistics else None
+                if stats is None or stats.get("min") is None:
+                    raise ValueError("no statistics")
+                least = stats["min"] if least is None else min(least, stats["min"])
+                greatest = stats["max"] if greatest is None else max(greatest, stats["max"])
+        except ValueError:
+            values = fragment.to_table(columns=[column]).column(0)
+            bounds = pc.min_max(values).as_py()
+            least, greatest = bounds["min"], bounds["max"]
+        if least is not None:
+            ranges.append((fragment.path, int(least), int(greatest)))
+    return ranges
+
+
 class ArrivalReplayReader(DataSourceStreamReader):
     def __init__(self, options: dict, schema: StructType):
         self.path = options["path"]
@@ -92,20 +119,24 @@ class ArrivalReplayReader(DataSourceStreamReader):
         self.until = int(until) if until not in (None, "") else None
         self.starts_path = options.get("starts_path") or None
         self.columns = [f.name for f in schema.fields]
-        self._batches: list[int] | None = None
+        self._files: list[tuple[str, int, int]] | None = None
         self._starts: list[int] | None = None
-        self._current: int | None = None
-
-    # Batch numbers present in the archive, in order: one small integer per
-    # arrival batch, the only thing the driver keeps.
-    def _batch_numbers(self) -> list[int]:
-        if self._batches is None:
-            import pyarrow.compute as pc
-
-            column = _dataset(self.path).to_table(columns=[self.batch_column]).column(0)
-            values = pc.unique(column.drop_null()).to_pylist()
-            self._batches = sorted(v for v in values if self.until is None or v <= self.until)
-        return self._batches
+        self._current: dict | None = None
+
+    # Only file footers are read on the driver: the least and greatest batch
+    # number of each file. Offsets are batch numbers, so a micro-batch covers
+    # a range of them; numbers without rows simply deliver nothing.
+    def _ranges(self) -> list[tuple[str, int, int]]:
+        if self._files is None:
+            self._files = _file_ranges(self.path, self.batch_column)
+        return self._files
+
+    def _last(self) -> int | None:
+        ranges = self._ranges()
+        if not ranges:
+            return None
+        last = max(r[2] for r in ranges)
+        return last if self.until is None else min(last, self.until)
 
     def _start_numbers(self) -> list[int]:
         if self._starts is None:
@@ -118,46 +149,44 @@ class ArrivalReplayReader(DataSourceStreamReader):
                 self._starts = sorted(pc.unique(column.drop_null()).to_pylist())
         return self._starts
 
-    def _group_end(self, first: int) -> int:
-        """Index of the last batch of the micro-batch that begins at index ``first``."""
-        import bisect
-
-        batches = self._batch_numbers()
-        last = min(first + self.per_trigger, len(batches)) - 1
-        starts = self._start_numbers()
-        cut = bisect.bisect_right(starts, batches[first])
-        if cut < len(starts):
-            before_next_start = bisect.bisect_left(batches, starts[cut]) - 1
-            last = min(last, before_next_start)
-        return max(last, first)
-
-    # An offset is the last delivered batch and whether an empty micro-batch
-    # (a pause) has followed it.
+    # An offset is the last delivered batch number and whether an empty
+    # micro-batch (a pause) has followed it.
     def initialOffset(self) -> dict:
-        batches = self._batch_numbers()
-        return {"batch": (batches[0] - 1) if batches else -1, "pause": 0}
+        ranges = self._ranges()
+        first = min(r[1] for r in ranges) if ranges else 0
+        return {"batch": first - 1, "pause": 0}
 
     def latestOffset(self) -> dict:
-        if self._current is None:
-            self._current = self.initialOffset()
         import bisect
 
-        batches = self._batch_numbers()
-        nxt = bisect.bisect_right(batches, self._current["batch"])
-        if nxt < len(batches):
-            starts_here = batches[nxt] in set(self._start_numbers())
-            if starts_here and not self._current["pause"]:
-                self._current = {"batch": self._current["batch"], "pause": 1}
-            else:
-                self._current = {"batch": batches[self._group_end(nxt)], "pause": 0}
+        if self._current is None:
+            self._current = self.initialOffset()
+        last = self._last()
+        done = self._current["batch"]
+        if last is None or done >= last:
+            return dict(self._current)
+        starts = self._start_numbers()
+        first = done + 1
+        cut = bisect.bisect_left(starts, first)
+        next_start = starts[cut] if cut < len(starts) else None
+        if next_start is not None and next_start <= first and not self._current["pause"]:
+            # Skip ahead to the start itself, then pause before it.
+            self._current = {"batch": max(next_start - 1, done), "pause": 1}
+            return dict(self._current)
+        later = starts[bisect.bisect_right(starts, first)] if bisect.bisect_right(starts, first) < len(starts) else None
+        end = min(done + self.per_trigger, last)
+        if later is not None:
+            end = min(end, later - 1)
+        self._current = {"batch": end, "pause": 0}
         return dict(self._current)
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         if self._current is None:
             self._current = dict(end)
-        if start["batch"] >= end["batch"]:
+        after, upto = start["batch"], end["batch"]
+        if after >= upto:
             return []
-        return [BatchRange(f, start["batch"], end["batch"]) for f in _dataset(self.path).files]
+        return [BatchRange(f, after, upto) for f, least, greatest in self._ranges() if greatest > after and least <= upto]
 
     def commit(self, end: dict) -> None:
         if self._current is None:

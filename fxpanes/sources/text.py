@@ -49,15 +49,15 @@ def _restore_byte_order_marks(batches):
                 marked[uri] = stream.read(3) == _UTF8_BOM
         return marked[uri]
 
-    previous = None
+    previous = (None, None)
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        split = pdf["_file"] + "\x00" + pdf["_start"].astype(str)
-        first = split.ne(split.shift(1))
-        first.iloc[0] = split.iloc[0] != previous
-        previous = split.iloc[-1]
-        for i in pdf.index[first & (pdf["_start"] == 0)]:
+        files, starts = pdf["_file"], pdf["_start"]
+        first = files.ne(files.shift(1)) | starts.ne(starts.shift(1))
+        first.iloc[0] = (files.iloc[0], starts.iloc[0]) != previous
+        previous = (files.iloc[-1], starts.iloc[-1])
+        for i in pdf.index[first & (starts == 0)]:
             if starts_with_bom(pdf.at[i, "_file"]):
                 pdf.at[i, "value"] = "\ufeff" + pdf.at[i, "value"]
         yield pdf[["value", "_file"]]
