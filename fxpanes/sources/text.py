@@ -21,10 +21,20 @@ def _strip_uri_head(path: str) -> str:
     return re.sub(_URI_HEAD, "", path).rstrip("/")
 
 
+def _glob_base(root: str) -> str:
+    """The folder part of ``root`` before its first glob component."""
+    parts = _strip_uri_head(root).split("/")
+    for i, part in enumerate(parts):
+        if any(c in part for c in "*?[{"):
+            return "/".join(parts[:i])
+    return "/".join(parts)
+
+
 def relative_path(file_path: Column, root: str) -> Column:
-    """The part of ``file_path`` below ``root``, both without scheme and host."""
+    """The part of ``file_path`` below ``root`` (or below the folder where a
+    glob in ``root`` begins), both without scheme and host."""
     bare = F.regexp_replace(F.url_decode(file_path), _URI_HEAD, "")
-    prefix = _strip_uri_head(root) + "/"
+    prefix = _glob_base(root).rstrip("/") + "/"
     return F.when(bare.startswith(F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 

@@ -45,3 +45,12 @@ def test_root_matching_nothing_raises(spark, scratch):
     (scratch / "empty").mkdir()
     with pytest.raises(NoInputFiles):
         scan_lines(spark, str(scratch / "empty"))
+
+
+def test_glob_roots_give_paths_below_the_glob(spark, scratch):
+    root = scratch / "globbed"
+    _write(root / "2021-03-01" / "a.csv", "one\n")
+    _write(root / "2021-03-02" / "b.csv", "two\n")
+    _write(root / "other" / "c.csv", "three\n")
+    got = sorted(tuple(r) for r in scan_lines(spark, f"{root}/2021-*").collect())
+    assert got == [("one", "2021-03-01/a.csv"), ("two", "2021-03-02/b.csv")]
