@@ -1,0 +1,64 @@
+"""The replay source's offsets: ranges of batch numbers, starts and pauses."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from fxpanes.sources.replay import ArrivalReplayReader
+
+SCHEMA = StructType([StructField("batch_no", LongType()), StructField("value", StringType())])
+
+
+def _archive(tmp_path, batches):
+    path = tmp_path / "feed.parquet"
+    pq.write_table(pa.table({"batch_no": batches, "value": [f"line {b}" for b in batches]}), str(path))
+    return str(path)
+
+
+def _offsets(reader, limit=50):
+    seen = []
+    for _ in range(limit):
+        offset = reader.latestOffset()
+        if seen and offset == seen[-1]:
+            break
+        seen.append(offset)
+    return [(o["batch"], o["pause"]) for o in seen]
+
+
+def test_one_batch_number_per_micro_batch_by_default(tmp_path):
+    reader = ArrivalReplayReader({"path": _archive(tmp_path, [3, 3, 4, 6])}, SCHEMA)
+    assert reader.initialOffset() == {"batch": 2, "pause": 0}
+    assert _offsets(reader) == [(3, 0), (4, 0), (5, 0), (6, 0)]
+
+
+def test_starts_begin_a_micro_batch_after_a_pause(tmp_path):
+    archive = _archive(tmp_path, [1, 2, 3, 5, 8, 9])
+    starts = tmp_path / "starts.parquet"
+    pq.write_table(pa.table({"batch_no": [5, 9]}), str(starts))
+    options = {"path": archive, "batches_per_trigger": "100", "starts_path": str(starts)}
+    reader = ArrivalReplayReader(options, SCHEMA)
+    assert _offsets(reader) == [(4, 0), (4, 1), (8, 0), (8, 1), (9, 0)]
+
+
+def test_until_batch_and_resuming_from_a_committed_offset(tmp_path):
+    archive = _archive(tmp_path, [1, 2, 3, 4])
+    first = ArrivalReplayReader({"path": archive, "batches_per_trigger": "10", "until_batch": "2"}, SCHEMA)
+    assert _offsets(first) == [(2, 0)]
+    resumed = ArrivalReplayReader({"path": archive, "batches_per_trigger": "10"}, SCHEMA)
+    resumed.commit({"batch": 2, "pause": 0})
+    assert _offsets(resumed) == [(4, 0)]
+
+
+def test_partitions_skip_files_outside_the_range(tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    pq.write_table(pa.table({"batch_no": [1, 2], "value": ["a", "b"]}), str(folder / "part-0.parquet"))
+    pq.write_table(pa.table({"batch_no": [7, 9], "value": ["c", "d"]}), str(folder / "part-1.parquet"))
+    reader = ArrivalReplayReader({"path": str(folder)}, SCHEMA)
+    parts = reader.partitions({"batch": 0, "pause": 0}, {"batch": 2, "pause": 0})
+    assert [p.file.endswith("part-0.parquet") for p in parts] == [True]
+    rows = [r for p in reader.partitions({"batch": 6, "pause": 0}, {"batch": 9, "pause": 0}) for b in reader.read(p) for r in b.to_pylist()]
+    assert rows == [{"batch_no": 7, "value": "c"}, {"batch_no": 9, "value": "d"}]
+    assert reader.partitions({"batch": 4, "pause": 0}, {"batch": 4, "pause": 1}) == []
