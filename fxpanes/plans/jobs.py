@@ -136,6 +136,16 @@ def moving_average_fixed_point(spark: SparkSession, tables: str) -> DataFrame:
     return _moving_average(quotes, scale=5)
 
 
+def moving_average_panes(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact GBP/USD 10/1 moving average computed through one-minute panes.
+
+    Same rows as :func:`moving_average_fixed_point`; the plan sums each
+    series per minute first, which is much cheaper on dense feeds.
+    """
+    quotes = drop_unfixable_prices(typed_quotes(spark, tables))
+    return _moving_average(quotes, scale=5, plan="panes")
+
+
 def moving_average_tumbling(spark: SparkSession, tables: str) -> DataFrame:
     """GBP/USD moving average over 10-minute tumbling windows."""
     return _moving_average(typed_quotes(spark, tables), duration=10, slide=10, on_bad_price="drop")
