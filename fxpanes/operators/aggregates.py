@@ -98,13 +98,13 @@ def window_average(
         avgs = {"b": F.avg(bid), "a": F.avg(ask), "s": F.avg(ask - bid)}
         cols = [F.count(F.lit(1)).alias("_n")] + [avgs[k].alias(f"_{k}") for k in wanted]
         grouped = windowed.groupBy(*keys, *WINDOW_BOUNDS).agg(*cols)
-        return _finish(grouped, keys, wanted, count, divide=None)
+        return _finish(grouped, keys, wanted, count, means_from="avg")
 
     if plan == "direct":
         windowed = assign_windows(quotes, shape.duration, shape.slide)
         cols = [F.count(F.lit(1)).alias("_n")] + [parts[k].alias(f"_{k}") for k in wanted]
         grouped = windowed.groupBy(*keys, *WINDOW_BOUNDS).agg(*cols)
-        return _finish(grouped, keys, wanted, count, divide=scale)
+        return _finish(grouped, keys, wanted, count, means_from="units", scale=scale)
 
     # Pane plan: sums and counts per pane, then per window.
     pane = F.window(F.col("ts"), f"{shape.pane} minutes").getField("start")
@@ -113,23 +113,27 @@ def window_average(
     windowed = assign_windows(panes, shape.duration, shape.slide, ts_col="_pane")
     sums = [F.sum("_n").alias("_n")] + [F.sum(f"_{k}").alias(f"_{k}") for k in wanted]
     grouped = windowed.groupBy(*keys, *WINDOW_BOUNDS).agg(*sums)
-    return _finish(grouped, keys, wanted, count, divide=scale if scale is not None else 0)
+    if scale is None:
+        return _finish(grouped, keys, wanted, count, means_from="sums")
+    return _finish(grouped, keys, wanted, count, means_from="units", scale=scale)
 
 
 _NAMES = {"b": "avg_bid_value", "a": "avg_ask_value", "s": "avg_spread"}
 
 
-def _finish(grouped: DataFrame, keys, wanted, count: bool, divide: int | None) -> DataFrame:
+def _finish(grouped: DataFrame, keys, wanted, count: bool, means_from: str, scale: int | None = None) -> DataFrame:
+    """Name the aggregate columns; ``means_from`` says what ``_b``, ``_a`` and
+    ``_s`` hold: finished averages, plain sums, or sums of fixed-point units."""
     out = [F.col(k) for k in keys] + [F.col(c) for c in WINDOW_BOUNDS]
     if count:
         out.append(F.col("_n").alias("quote_count"))
     for k in wanted:
-        if divide is None:
+        if means_from == "avg":
             value = F.col(f"_{k}")
-        elif divide == 0:
+        elif means_from == "sums":
             value = F.col(f"_{k}") / F.col("_n")
         else:
-            value = exact_mean(F.col(f"_{k}"), F.col("_n"), divide)
+            value = exact_mean(F.col(f"_{k}"), F.col("_n"), scale)
         out.append(value.cast("double").alias(_NAMES[k]))
     return grouped.select(*out)
 
