@@ -24,11 +24,14 @@ A live query that keeps up with its feed runs an empty micro-batch between
 two arrivals, which advances the watermark; Spark drops late rows against
 the watermark of the micro-batch before, so only then does a batch's
 lateness take every earlier batch into account. The replay reproduces this
-by giving each listed start an empty micro-batch just before it.
+by an empty micro-batch before every micro-batch that holds data (the
+default without ``starts_path``) or only before each listed start (the
+default with it); ``pauses="none"`` turns this off.
 
 Options: ``path`` (required), ``batch_column`` (default ``batch_no``),
 ``batches_per_trigger`` (default 1), ``starts_path`` (default: none),
-``until_batch`` (default: no limit).
+``until_batch`` (default: no limit), ``pauses`` (``all``, ``starts`` or
+``none``).
 """
 
 from __future__ import annotations
@@ -118,6 +121,9 @@ class ArrivalReplayReader(DataSourceStreamReader):
         until = options.get("until_batch")
         self.until = int(until) if until not in (None, "") else None
         self.starts_path = options.get("starts_path") or None
+        self.pauses = options.get("pauses") or ("starts" if self.starts_path else "all")
+        if self.pauses not in ("all", "starts", "none"):
+            raise ValueError(f"pauses must be all, starts or none, got {self.pauses!r}")
         self.columns = [f.name for f in schema.fields]
         self._files: list[tuple[str, int, int]] | None = None
         self._starts: list[int] | None = None
@@ -169,9 +175,11 @@ class ArrivalReplayReader(DataSourceStreamReader):
         first = done + 1
         cut = bisect.bisect_left(starts, first)
         next_start = starts[cut] if cut < len(starts) else None
-        if next_start is not None and next_start <= first and not self._current["pause"]:
-            # Skip ahead to the start itself, then pause before it.
-            self._current = {"batch": max(next_start - 1, done), "pause": 1}
+        paused = self._current["pause"]
+        begins_at_start = next_start is not None and next_start <= first
+        started = done >= self.initialOffset()["batch"] + 1
+        if not paused and started and (self.pauses == "all" or (self.pauses == "starts" and begins_at_start)):
+            self._current = {"batch": done, "pause": 1}
             return dict(self._current)
         later = starts[bisect.bisect_right(starts, first)] if bisect.bisect_right(starts, first) < len(starts) else None
         end = min(done + self.per_trigger, last)

@@ -27,9 +27,14 @@ def _offsets(reader, limit=50):
     return [(o["batch"], o["pause"]) for o in seen]
 
 
-def test_one_batch_number_per_micro_batch_by_default(tmp_path):
+def test_one_batch_number_per_micro_batch_with_pauses_between(tmp_path):
     reader = ArrivalReplayReader({"path": _archive(tmp_path, [3, 3, 4, 6])}, SCHEMA)
     assert reader.initialOffset() == {"batch": 2, "pause": 0}
+    assert _offsets(reader) == [(3, 0), (3, 1), (4, 0), (4, 1), (5, 0), (5, 1), (6, 0)]
+
+
+def test_pauses_can_be_turned_off(tmp_path):
+    reader = ArrivalReplayReader({"path": _archive(tmp_path, [3, 3, 4, 6]), "pauses": "none"}, SCHEMA)
     assert _offsets(reader) == [(3, 0), (4, 0), (5, 0), (6, 0)]
 
 
@@ -48,7 +53,7 @@ def test_until_batch_and_resuming_from_a_committed_offset(tmp_path):
     assert _offsets(first) == [(2, 0)]
     resumed = ArrivalReplayReader({"path": archive, "batches_per_trigger": "10"}, SCHEMA)
     resumed.commit({"batch": 2, "pause": 0})
-    assert _offsets(resumed) == [(4, 0)]
+    assert _offsets(resumed) == [(2, 1), (4, 0)]
 
 
 def test_partitions_skip_files_outside_the_range(tmp_path):
