@@ -140,3 +140,17 @@ def test_rows_without_a_window_are_refused(spark, scratch):
         write_per_window(df, str(scratch / "none"))
     with pytest.raises(Exception):
         write_per_window(spark.createDataFrame([("a",)], "value string"), str(scratch / "no-column"))
+
+
+def test_one_day_of_hourly_windows_gives_one_file_per_window(spark, tables_root, scratch):
+    events = spark.read.parquet(str(tables_root / "sf0.01" / "events.parquet"))
+    rows = events.where("ts < timestamp_ntz'2024-01-02 00:00:00'").selectExpr(
+        "window(make_timestamp(year(ts), month(ts), day(ts), hour(ts), minute(ts), extract(SECOND FROM ts), 'UTC'),"
+        " '60 minutes') AS window",
+        "CAST(event_id AS STRING) AS value",
+    )
+    root = scratch / "one-day"
+    write_per_window(rows.coalesce(1), str(root))
+    files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".txt")]
+    assert read_window_files(spark, str(root)).count() == 364
+    assert len(files) == 24
