@@ -50,3 +50,19 @@ def test_earliest_stamp_is_end_minus_one_millisecond(spark):
     result = moving_average(parse_quotes(lines(spark, GOLDEN)))
     earliest = result.agg({"window_timestamp": "min"}).first()[0]
     assert earliest == datetime(2014, 1, 1, 0, 0, 59, 999000)
+
+
+def test_golden_quotes_from_a_landed_file_into_a_table(spark, scratch):
+    from fxpanes.plans.file_to_table import file_to_table
+    from fxpanes.sources.text import scan_lines
+
+    landing = scratch / "landing" / "fx-quotes" / "2014-01-01"
+    landing.mkdir(parents=True)
+    # A made-up landed file: header first, then the golden quotes.
+    (landing / "feed-000-0.csv").write_text("venue,currency,time,bid,ask\n" + "\n".join(GOLDEN) + "\n", encoding="utf-8")
+    table = "golden_files.results"
+    file_to_table(spark, scan_lines(spark, str(scratch / "landing")), table, spread=True,
+                  database_location=str(scratch / "db"))
+    got = {tuple(r) for r in spark.table(table).collect()}
+    assert len(spark.table(table).collect()) == 40
+    assert got == _expected_rows()
