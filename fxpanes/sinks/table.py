@@ -62,8 +62,9 @@ def prepare_table(
     """
     database, _ = _split_name(table)
     if database is not None and not spark.catalog.databaseExists(database):
-        where = f" LOCATION '{database_location}'" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in database.split("."))
+        where = " LOCATION '{}'".format(database_location.replace("'", "\\'")) if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}{where}")
     if spark.catalog.tableExists(table):
         existing = _columns(spark.table(table).schema)
         wanted = _columns(schema)
