@@ -112,3 +112,15 @@ def test_stamp_is_independent_of_session_zone(spark):
     rows = [("LDN", "GBP/USD", 1_615_688_400_000_000, 1.0, 2.0)]  # 2021-03-14 02:20 UTC
     stamps = sorted(r["window_timestamp"] for r in moving_average(_quotes(spark, rows)).collect())
     assert stamps[0] == datetime(2021, 3, 14, 2, 20, 59, 999000)
+
+
+@pytest.mark.parametrize("shape", [(10, 1), (10, 3), (10, 10), (2, 5), (60, 5)])
+def test_pane_plan_equals_direct_plan_on_the_quote_table(spark, small_tables, shape):
+    from fxpanes.operators.quotes import drop_unfixable_prices
+    from fxpanes.sources.tables import typed_quotes
+
+    quotes = drop_unfixable_prices(typed_quotes(spark, small_tables))
+    direct = moving_average(quotes, duration=shape[0], slide=shape[1], scale=5, spread=True)
+    panes = moving_average(quotes, duration=shape[0], slide=shape[1], scale=5, spread=True, plan="panes")
+    assert direct.count() == panes.count()
+    assert direct.exceptAll(panes).count() == 0
