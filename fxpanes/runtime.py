@@ -1,8 +1,9 @@
 """Where jobs keep their output and checkpoints: the cluster's shared folder.
 
 Sink jobs write under ``spark.checkpoint.dir``, the folder every executor
-can reach. When a session has none (a local run), a fresh one is made once
-and registered, so the same code runs unchanged on a cluster.
+can reach. A local session may do without one: it gets a fresh temporary
+folder. On a cluster the setting is required, because a temporary folder
+would lie on one machine only.
 """
 
 from __future__ import annotations
@@ -10,17 +11,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up locally when it is missing."""
+    """The session's checkpoint folder; a temporary one for local sessions without it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that all executors share; "
+                f"a session on {sc.master} cannot keep results in a temporary folder"
+            )
         configured = tempfile.mkdtemp(prefix="fxpanes-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -34,3 +40,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new identifier usable as a database or table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to the shared folder and read back.
+
+    Later steps then start from files that survive lost executors instead of
+    repeating the work behind ``frame``.
+    """
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, name)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
