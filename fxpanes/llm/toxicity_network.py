@@ -190,25 +190,35 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 4, folds: int = 4, see
     """
     draw = np.random.default_rng(seed)
     toxic = toxic.astype(int)
-    words = split_words(texts, ALPHANUMERIC)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     fold = draw.permutation(len(texts)) % folds
     holders = np.zeros((folds, 2, len(RUNS) + 1, 1 << TABLE_BITS), np.float32)
-    for k, (places, owners) in enumerate(_places(words)):
-        held = np.unique(text_of[owners] << TABLE_BITS | places)
-        owner, place = held >> TABLE_BITS, held & ((1 << TABLE_BITS) - 1)
-        np.add.at(holders, (fold[owner], toxic[owner], k, place), 1)
+    parts, first = [], 0
+    for part in text_slices(texts):  # so that work arrays stay small
+        words = split_words(part, ALPHANUMERIC)
+        text_of = first + np.repeat(np.arange(len(part)), np.diff(words.bounds))
+        for k, (places, owners) in enumerate(_places(words)):
+            held = np.unique(text_of[owners] << TABLE_BITS | places)
+            owner, place = held >> TABLE_BITS, held & ((1 << TABLE_BITS) - 1)
+            np.add.at(holders, (fold[owner], toxic[owner], k, place), 1)
+        parts.append((words, fold[text_of]))
+        first += len(part)
     sizes = np.array([[np.sum((fold == f) & (toxic == kind)) for kind in (0, 1)] for f in range(folds)])
-    inputs = np.zeros((len(words.hashes), len(RUNS) + 1), np.float32)
-    for f in range(folds):
-        own = fold[text_of] == f
-        others = _evidence(holders.sum(0) - holders[f], sizes.sum(0) - sizes[f])
-        inputs[own] = _inputs(words, others)[own]
+    others = [_evidence(holders.sum(0) - holders[f], sizes.sum(0) - sizes[f]) for f in range(folds)]
+    inputs = [np.zeros((0, len(RUNS) + 1), np.float32)]
+    for words, folds_of in parts:
+        own = np.zeros((len(words.hashes), len(RUNS) + 1), np.float32)
+        for f in range(folds):
+            own[folds_of == f] = _inputs(words, others[f])[folds_of == f]
+        inputs.append(own)
+    inputs = np.concatenate(inputs)
+    counts = np.concatenate([np.zeros(1, np.int64), *(np.diff(words.bounds) for words, _ in parts)])
+    bounds = np.cumsum(counts)
+    del parts
 
     network = Network(seed)
-    starts, ends, owners = _windows(words.bounds)
+    starts, ends, owners = _windows(bounds)
     best = np.zeros(len(texts), np.int64)
-    full = np.flatnonzero(np.diff(words.bounds))
+    full = np.flatnonzero(np.diff(bounds))
     strength = np.array([inputs[a:b].sum(1).max() for a, b in zip(starts, ends)], np.float32)
     moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in network.weights.items()}
     step = 0
