@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fxpanes.functions.prices import exact_mean, price_units
 from fxpanes.functions.times import minus_one_milli
-from fxpanes.operators.quotes import drop_bad_prices
+from fxpanes.operators.quotes import drop_bad_prices, drop_unfixable_prices
 from fxpanes.operators.windows import WindowShape, assign_windows
 
 SERIES = ("venue", "currency")
@@ -27,23 +27,29 @@ MISSING_PRICE_MESSAGE = (
 )
 
 
-def require_prices(quotes: DataFrame) -> DataFrame:
+def require_prices(quotes: DataFrame, numbers: bool = False) -> DataFrame:
     """Fail the job when a quote has a null bid or ask; otherwise pass rows on.
 
+    With ``numbers`` NaN counts as missing too.
+
     The check is a filter evaluated row by row in the same job that computes
     the means, so it needs no separate pass and no projection can prune it.
     """
     bad = F.col("bid").isNull() | F.col("ask").isNull()
+    if numbers:
+        bad = bad | F.isnan("bid") | F.isnan("ask")
     return quotes.where(F.when(bad, F.raise_error(F.lit(MISSING_PRICE_MESSAGE))).otherwise(F.lit(True)))
 
 
 def _prices(quotes: DataFrame, on_bad_price: str, scale: int | None) -> tuple[DataFrame, Column, Column]:
     if on_bad_price not in BAD_PRICE_POLICIES:
         raise ValueError(f"on_bad_price must be one of {BAD_PRICE_POLICIES}, got {on_bad_price!r}")
-    quotes = drop_bad_prices(quotes) if on_bad_price == "drop" else require_prices(quotes)
-    if scale is not None:
-        # Fixed-point means need numbers: NaN cannot be rounded to an integer.
-        quotes = quotes.where(~F.isnan("bid") & ~F.isnan("ask"))
+    # Fixed-point means need numbers: NaN cannot be rounded to an integer.
+    fixed = scale is not None
+    if on_bad_price == "fail":
+        quotes = require_prices(quotes, numbers=fixed)
+    else:
+        quotes = drop_unfixable_prices(quotes) if fixed else drop_bad_prices(quotes)
     return quotes, F.col("bid"), F.col("ask")
 
 
@@ -58,7 +64,7 @@ def window_average(
     spread: bool = False,
     means: bool = True,
     count: bool = False,
-    plan: str = "direct",
+    plan: str | None = None,
 ) -> DataFrame:
     """Mean bid and ask per series and window.
 
@@ -69,14 +75,20 @@ def window_average(
     ``on_bad_price='fail'`` makes the job fail on a null bid or ask;
     ``'drop'`` removes such quotes first, so both means cover the same
     quotes. With ``scale`` the means are exact: integer sums of
-    ``round(price * 10^scale)`` divided once, independent of row order.
-    ``plan='panes'`` pre-aggregates tumbling panes of ``gcd(duration, slide)``
-    minutes and then combines panes into windows; it is faster for dense
-    quotes and gives the same rows.
+    ``round(price * 10^scale)`` divided once, independent of row order; NaN then
+    counts as a missing price.
+
+    ``plan='panes'`` sums tumbling panes of ``gcd(duration, slide)`` minutes and
+    combines panes into windows, so a quote is not copied into each of its
+    windows; ``'direct'`` groups by window at once. Both give the same rows. By
+    default overlapping windows use panes, except on streams, where lateness is
+    decided per window.
     """
+    shape = WindowShape(duration, slide)
+    if plan is None:
+        plan = "panes" if duration > slide and not quotes.isStreaming else "direct"
     if plan not in PLANS:
         raise ValueError(f"plan must be one of {PLANS}, got {plan!r}")
-    shape = WindowShape(duration, slide)
     quotes, bid, ask = _prices(quotes, on_bad_price, scale)
 
     if scale is not None:

@@ -79,13 +79,19 @@ def quote_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ).drop(_FIELDS)
 
 
-def parse_quotes(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_quotes(
+    lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (), pair: str | None = None
+) -> DataFrame:
     """Turn raw lines into typed quotes ``venue, currency, ts, bid, ask``.
 
     Lines without a valid quote time are dropped; missing or unreadable
     prices become null. ``keep`` names input columns to carry along, such as
-    the file path or the micro-batch number.
+    the file path or the micro-batch number. With ``pair`` only that pair's
+    lines are parsed, compared as :func:`filter_pair` does: the raw field decides,
+    before times and prices are read.
     """
+    if pair is not None:
+        lines = lines.where(same_pair(field_at(split_fields(value_col), CURRENCY), pair))
     typed = quote_fields(lines, value_col)
     return _keep_parsed(typed, [*QUOTE_COLUMNS, *keep])
 

@@ -26,7 +26,7 @@ from fxpanes.operators.quotes import (
 )
 from fxpanes.operators.windows import assign_windows as _assign_windows
 from fxpanes.plans.file_to_table import file_to_table as _file_to_table
-from fxpanes.plans.file_to_table import file_to_table_by_date, landing_dates
+from fxpanes.plans.file_to_table import file_to_table_by_date
 from fxpanes.plans.moving_average import moving_average as _moving_average
 from fxpanes.plans.moving_average import moving_spread
 from fxpanes.runtime import fresh_folder, fresh_name
@@ -63,13 +63,13 @@ def bad_price_quotes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quote_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed lines the averaging job cannot use, with the reason."""
-    return _quote_line_rejects(landed_lines(spark, tables))
+    """Landed lines the averaging job cannot use, with the reason, in a quarantine table read back."""
+    return _stored(spark, _quote_line_rejects(landed_lines(spark, tables)), "rejected_lines")
 
 
 def ingest_report_per_file(spark: SparkSession, tables: str) -> DataFrame:
-    """Per landed file: lines, bad_time, other_pair, bad_price, kept."""
-    return ingest_report(landed_lines(spark, tables))
+    """Per landed file: lines, bad_time, other_pair, bad_price, kept; written to a table and read back."""
+    return _stored(spark, ingest_report(landed_lines(spark, tables)), "ingest_report")
 
 
 # ------------------------------------------------------------------ windows
@@ -179,12 +179,16 @@ def _fresh_table(spark: SparkSession, stem: str) -> tuple[str, str]:
     return f"{database}.{stem}", fresh_folder(spark, database)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, stem: str) -> DataFrame:
+    """``rows`` loaded into a new schema-checked table, read back."""
+    table, folder = _fresh_table(spark, stem)
+    write_table(rows, table, mode="if_empty", database_location=folder)
+    return spark.table(table)
+
+
 def load_moving_average_table(spark: SparkSession, tables: str) -> DataFrame:
     """Typed quotes' GBP/USD moving average loaded into a new table, read back."""
-    table, folder = _fresh_table(spark, "moving_average")
-    result = _moving_average(typed_quotes(spark, tables), on_bad_price="drop")
-    write_table(result, table, mode="if_empty", database_location=folder)
-    return spark.table(table)
+    return _stored(spark, _moving_average(typed_quotes(spark, tables), on_bad_price="drop"), "moving_average")
 
 
 def _file_job(spark: SparkSession, tables: str, **options) -> DataFrame:
@@ -239,8 +243,7 @@ def file_to_table_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """One run per landing date, in date order, appending to one table."""
     table, folder = _fresh_table(spark, "moving_average")
     lines = landed_lines(spark, tables)
-    dates = [r.landing_date for r in landing_dates(lines).collect()]
-    file_to_table_by_date(spark, lines, table, dates, database_location=folder)
+    file_to_table_by_date(spark, lines, table, database_location=folder)
     return spark.table(table)
 
 

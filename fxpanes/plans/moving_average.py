@@ -23,7 +23,7 @@ def moving_average(
     on_bad_price: str = "fail",
     scale: int | None = None,
     spread: bool = False,
-    plan: str = "direct",
+    plan: str | None = None,
 ) -> DataFrame:
     """Mean bid and ask of ``pair`` per venue, pair spelling and window.
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from fxpanes.operators.lines import ingest_report
 from fxpanes.plans import jobs
+from fxpanes.plans.moving_average import moving_average
+from fxpanes.sources.tables import landed_lines, typed_quotes
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_moving_average_has_one_exchange_and_no_python(spark, small_tables):
-    plan = _plan(jobs.moving_average_drop_bad_prices(spark, small_tables))
+def test_direct_plan_has_one_exchange_and_no_python(spark, small_tables):
+    plan = _plan(moving_average(typed_quotes(spark, small_tables), on_bad_price="drop", plan="direct"))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
     assert "Expand" in plan
@@ -25,16 +28,16 @@ def test_moving_average_has_one_exchange_and_no_python(spark, small_tables):
 def test_quote_scan_reads_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.window_spread(spark, small_tables))
     assert "ReadSchema: struct<venue:string,currency:string,ts:timestamp,bid:double,ask:double>" in plan
-    plan = _plan(jobs.ingest_report_per_file(spark, small_tables))
+    plan = _plan(ingest_report(landed_lines(spark, small_tables)))
     assert "ReadSchema: struct<value:string,path:string>" in plan
 
 
-def test_pane_plan_shuffles_twice(spark, small_tables):
-    from fxpanes.plans.moving_average import moving_average
-    from fxpanes.sources.tables import typed_quotes
-
-    plan = _plan(moving_average(typed_quotes(spark, small_tables), on_bad_price="drop", plan="panes"))
-    assert plan.count("Exchange") == 2
+def test_overlapping_windows_are_summed_per_pane_first(spark, small_tables):
+    plan = _plan(jobs.moving_average_drop_bad_prices(spark, small_tables))
+    assert plan.count("Exchange") == 2 and "Python" not in plan
+    # Quotes are combined before anything is copied into its ten windows.
+    assert plan.rindex("Expand") < plan.rindex("HashAggregate")
+    assert _plan(jobs.moving_average_tumbling(spark, small_tables)).count("Exchange") == 1
 
 
 def test_line_parsing_splits_each_line_once(spark, small_tables):

@@ -20,7 +20,7 @@ def test_nested_files_with_bom_and_blank_lines(spark, scratch):
     root = scratch / "landing"
     _write(root / "fx" / "2021-03-01" / "a.csv", "\ufeffvenue,currency,time,bid,ask\nLDN,GBP/USD,x\n\nlast\n")
     _write(root / "fx" / "2021-03-02" / "b.csv", "venue,currency,time,bid,ask\nNYC,EUR/USD,y\n")
-    got = sorted(tuple(r) for r in scan_lines(spark, str(root)).collect())
+    got = sorted(tuple(r) for r in scan_lines(spark, str(root), keep_bom=True).collect())
     assert got == sorted(
         [
             ("\ufeffvenue,currency,time,bid,ask", "fx/2021-03-01/a.csv"),
@@ -54,3 +54,16 @@ def test_glob_roots_give_paths_below_the_glob(spark, scratch):
     _write(root / "other" / "c.csv", "three\n")
     got = sorted(tuple(r) for r in scan_lines(spark, f"{root}/2021-*").collect())
     assert got == [("one", "2021-03-01/a.csv"), ("two", "2021-03-02/b.csv")]
+
+
+def test_default_scan_stays_in_the_jvm(spark, scratch):
+    root = scratch / "plain"
+    _write(root / "2021-03-01" / "a.csv", "\ufeffone\ntwo\n")
+    lines = scan_lines(spark, str(root))
+    assert "Python" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.value for r in lines.collect()) == ["one", "two"]
+
+
+def test_marks_are_refused_where_python_cannot_read(spark):
+    with pytest.raises(ValueError, match="s3a"):
+        scan_lines(spark, "s3a://bucket/landing", keep_bom=True)
