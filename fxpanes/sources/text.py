@@ -73,20 +73,23 @@ def _restore_byte_order_marks(batches):
         yield pdf[["value", "_file"]]
 
 
-def scan_lines(spark: SparkSession, root: str, recursive: bool = True, keep_bom: bool = True) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, recursive: bool = True, keep_bom: bool = False) -> DataFrame:
     """Read every file under ``root`` as text: ``value`` and ``path``.
 
     ``value`` is a line without its terminator; nothing is parsed, trimmed or
-    dropped (a byte-order mark stays, blank lines give empty strings).
+    dropped, and blank lines give empty strings.
     ``path`` is the file's path relative to ``root``. Nested date folders are
     read too. Compressed files are read through their codec. A root that
     matches no file raises :class:`NoInputFiles`.
 
     Spark's line reader drops a UTF-8 byte-order mark at the start of a
-    file. With ``keep_bom`` it is put back in one ordered pass over each
-    split, in Arrow batches and without a shuffle; a mark inside a compressed
-    file is not restored. Without ``keep_bom`` the scan stays in the JVM.
+    file, and the scan stays in the JVM. With ``keep_bom`` the mark is put back
+    in one ordered pass over each split, in Arrow batches and without a shuffle;
+    a mark inside a compressed file is not restored. That pass opens the files
+    from Python and so works only on local paths and HDFS.
     """
+    if keep_bom and (scheme := re.match(r"([A-Za-z][A-Za-z0-9+.\-]*):", root)) and scheme[1] not in ("file", "hdfs"):
+        raise ValueError(f"keep_bom reads local and HDFS files only, not {scheme[1]}:; scan without it")
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
