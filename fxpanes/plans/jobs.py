@@ -25,6 +25,7 @@ from fxpanes.operators.quotes import (
     series_key as _series_key,
 )
 from fxpanes.operators.windows import assign_windows as _assign_windows
+from fxpanes.operators.reports import average_gaps, price_bars, spread_ranking
 from fxpanes.plans.file_to_table import file_to_table as _file_to_table
 from fxpanes.plans.file_to_table import file_to_table_by_date
 from fxpanes.plans.moving_average import moving_average as _moving_average
@@ -171,6 +172,16 @@ def moving_average_with_spread(spark: SparkSession, tables: str) -> DataFrame:
     return _moving_average(typed_quotes(spark, tables), on_bad_price="drop", spread=True)
 
 
+def venue_spread_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Venues ranked by exact mean GBP/USD spread in every 10/1 window."""
+    return spread_ranking(_filter_pair(typed_quotes(spark, tables)))
+
+
+def moving_average_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Spells in which a venue's GBP/USD moving average has no row between two it has."""
+    return average_gaps(_filter_pair(typed_quotes(spark, tables)))
+
+
 # ------------------------------------------------------------------ tables
 
 
@@ -191,6 +202,11 @@ def load_moving_average_table(spark: SparkSession, tables: str) -> DataFrame:
     return _stored(spark, _moving_average(typed_quotes(spark, tables), on_bad_price="drop"), "moving_average")
 
 
+def file_to_price_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed lines to a new table of 10-minute price bars of every pair."""
+    return _stored(spark, price_bars(_parse_quotes(landed_lines(spark, tables))), "price_bars")
+
+
 def _file_job(spark: SparkSession, tables: str, **options) -> DataFrame:
     table, folder = _fresh_table(spark, "moving_average")
     _file_to_table(spark, landed_lines(spark, tables), table, database_location=folder, **options)
