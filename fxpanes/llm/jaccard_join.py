@@ -167,7 +167,8 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
     levels = _rarity_levels(documents.select("text"), size)
     sets = written(_prefixes(documents, levels, size, percent), "gram-prefixes")
 
-    heads = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("head"))
+    # Written first, so that the join deals rows out anew and can split a digest that many share.
+    heads = written(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("head")), "set-heads")
     equal = written(sets.select("doc_id", "digest").join(heads, "digest").select("doc_id", "head"), "equal-sets")
     single = equal.filter("doc_id = head").select("doc_id").distinct()
     grams = (
