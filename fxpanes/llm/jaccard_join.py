@@ -167,7 +167,8 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
     levels = _rarity_levels(documents.select("text"), size)
     sets = written(_prefixes(documents, levels, size, percent), "gram-prefixes")
 
-    # Written first, so that the join deals rows out anew and can split a digest that many share.
+    # What groups by digest or n-gram is written before it is joined, so that the join deals
+    # rows out anew and can split a digest or n-gram that many share.
     heads = written(sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("head")), "set-heads")
     equal = written(sets.select("doc_id", "digest").join(heads, "digest").select("doc_id", "head"), "equal-sets")
     single = equal.filter("doc_id = head").select("doc_id").distinct()
@@ -177,7 +178,8 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
         .select("gram", F.struct("place", "n", "doc_id").alias("holder"))
     )
     lead = grams.groupBy("gram").agg(F.min("holder").alias("lead"), F.count("*").alias("holders")).filter("holders > 1")
-    shared = written(grams.join(lead.select("gram", "lead"), "gram"), "shared-grams")
+    lead = written(lead.select("gram", "lead"), "gram-leads")
+    shared = written(grams.join(lead, "gram"), "shared-grams")
 
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     spreads = sets.select("doc_id", "n", "spread")
@@ -197,7 +199,8 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
         .select("gram", "holder", F.coalesce("component", "node").alias("component"))
     )
     apart = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    placed = written(placed.join(apart.select("gram"), "gram", "left_semi"), "parted-grams")
+    apart = written(apart.select("gram"), "grams-apart")
+    placed = written(placed.join(apart, "gram", "left_semi"), "parted-grams")
     left, right = (placed.select("gram", F.col("holder").alias(s), F.col("component").alias(f"in_{s}")) for s in "xy")
     rest = (
         left.join(right, "gram")
