@@ -53,12 +53,14 @@ def prepare_table(
     location: str | None = None,
     database_location: str | None = None,
     source: str = "parquet",
+    partition_by: str | None = None,
 ) -> None:
     """Create a missing database and table, or check an existing table.
 
     Raises :class:`TableSchemaMismatch` when the table exists with other
     column names, order or types; nothing is changed then. Nullability is
     not compared. ``location`` makes a new table external at that path.
+    ``partition_by`` names the last column when a new table is partitioned by it.
     """
     database, _ = _split_name(table)
     if database is not None and not spark.catalog.databaseExists(database):
@@ -71,7 +73,11 @@ def prepare_table(
         if existing != wanted:
             raise TableSchemaMismatch(f"table {table} has columns {existing}, expected {wanted}")
         return
-    spark.catalog.createTable(table, path=location, source=source, schema=schema)
+    if partition_by is None:
+        spark.catalog.createTable(table, path=location, source=source, schema=schema)
+        return
+    writer = spark.createDataFrame([], schema).write.format(source).partitionBy(partition_by)
+    (writer.option("path", location) if location else writer).saveAsTable(table)
 
 
 def write_table(
@@ -99,3 +105,17 @@ def write_table(
     if mode == "if_empty" and not spark.table(table).isEmpty():
         raise TableNotEmpty(f"table {table} already holds rows")
     df.write.insertInto(table, overwrite=(mode == "overwrite"))
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Write ``df`` into the partitioned ``table``, replacing only the partitions that it has rows for.
+
+    ``df`` may read the table itself: old files go after the new ones are complete.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(name)
+    conf.set(name, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(name, before)
