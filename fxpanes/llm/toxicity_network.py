@@ -54,12 +54,18 @@ def _places(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _inputs(words: Words, tables: np.ndarray) -> np.ndarray:
-    """The network's input for each word: evidence of the word and of its strongest run by length."""
+    """The network's input for each word: evidence of the word and of its strongest run by length.
+
+    A word that repeats the one before it says nothing new and enters as zeros.
+    Otherwise faint evidence would add up over long runs of one word.
+    """
     out = np.zeros((len(words.hashes), len(RUNS) + 1), np.float32)
     for k, (places, owners) in enumerate(_places(words)):
         if len(places):
             first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
             out[owners[first], k] = np.maximum.reduceat(tables[k][places], first)
+    again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
+    out[np.setdiff1d(again, words.bounds)] = 0  # a text's first word repeats none
     return out
 
 

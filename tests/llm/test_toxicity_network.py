@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fxpanes.llm.toxicity_network import RUNS, Network, gathered, trained, with_toxicity
+from fxpanes.llm.toxicity_network import RUNS, TABLE_BITS, Network, _inputs, gathered, trained, with_toxicity
+from fxpanes.llm.words import ALPHANUMERIC, split_words
 
 
 def test_gradients_equal_differences():
@@ -26,6 +28,12 @@ def test_gradients_equal_differences():
         assert abs((losses[0] - losses[1]) / 0.02 - slopes[name][place]) < 1e-4
 
 
+def test_only_the_first_of_repeated_words_speaks():
+    words = split_words(pa.array(["mill mill Mill river", "river", None, "river mill"]), ALPHANUMERIC)
+    inputs = _inputs(words, np.ones((len(RUNS) + 1, 1 << TABLE_BITS), np.float32))
+    assert inputs[:, 0].tolist() == [1, 0, 0, 1, 1, 1, 1]
+
+
 def test_held_out_documents(spark, tables_root):
     folder = tables_root / "sf0.1"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
