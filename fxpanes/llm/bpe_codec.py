@@ -61,6 +61,7 @@ class Codec:
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.unsplit = regex.compile(rf"\S{{{leaf}}}|\s{{{leaf}}}")
         self.split = regex.compile(SPLIT)
+        self.space = regex.compile(r"\s+")
 
     def encode(self, text: str) -> np.ndarray:
         if self.unsplit.search(text) is None:
@@ -77,11 +78,14 @@ class Codec:
 
     def _encode_ordinary(self, text: str) -> list[np.ndarray]:
         """Token lists of a text without special tokens; its long words go through the tree."""
-        parts, at = [], 0
+        parts, at, last = [], 0, 0
         for match in self.split.finditer(text):
             if match.end() - match.start() > self.leaf:
-                parts += [self._short(text[at : match.start()]), self._encode_run(match[0])]
+                # White space right before is a piece of its own; at the end of a text it would join the piece before it.
+                cut = last if self.space.fullmatch(text, last, match.start()) else match.start()
+                parts += [self._short(text[at:cut]), self._short(text[cut : match.start()]), self._encode_run(match[0])]
                 at = match.end()
+            last = max(at, match.start())
         return [*parts, self._short(text[at:])]
 
     def _encode_run(self, run: str) -> np.ndarray:

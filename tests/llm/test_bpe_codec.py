@@ -24,6 +24,8 @@ def odd_texts():
         "", " ", "\n\n  x", "It's 5 o'clock\r\n\t ok", "a<|endoftext|>b <|endoftext|>", "\x00\x7f� é 漢字🙂",
         run("ab", 900), " " + run("theraion", 3001), run("漢字仮名🙂", 700), " " * 1203 + "x", run("-=_", 1000) + "'s",
         "see " + run("0123456789", 999) + "<|endoftext|>" + run("ACGT", 2000) + " end.", "e" * 5000, run("ß\n ", 3000),
+        *(f"a{space}{word}{long * 5000}" for space in ["\n\n", " \n\n", "  ", "\n"] for word in ["", "b", "b\n\n", "\x1f"] for long in "x7-"),
+        "\n" * 5000 + "x" * 5000 + "\n\n" + "7" * 5000 + "\n\n",
     ]
 
 
