@@ -1,13 +1,16 @@
 """Find license notices in texts: by fixed phrases, and by an exact containment join with templates.
 
-A text block (a line or sentence) matches a template if it contains at least
-``CONTAINED`` of the template's distinct words, in any order. The join finds
-every such block without comparing all blocks with all templates. Template
-words are ordered by how many documents hold them, rare ones first. A matching
-block must contain one of a template's first words, so few that the rest alone
-could not reach the threshold. Blocks with such a word are joined on it, must be
-long enough, must have enough words after the shared one, and are then compared
-in full.
+A text block matches a template if it contains at least ``CONTAINED`` of the
+template's distinct words, in any order. Blocks are lines and sentences of any
+length and, because notices are wrapped and may span sentences, all runs of
+words that are at most ``SPARE`` words longer than the template, wherever lines
+and sentences end. The join finds every such block without comparing all blocks
+with all templates. Template words are ordered by how many documents hold them,
+rare ones first. A matching block must contain one of a template's first words,
+so few that the rest alone could not reach the threshold. Lines and sentences
+with such a word are joined on it, must be long enough, must have enough words
+after the shared one, and are then compared in full. Runs are compared only
+around such a word, and only if the words around it could reach the threshold.
 
 Everything here is Spark SQL expressions; no Python runs in the tasks.
 """
@@ -45,6 +48,9 @@ TEMPLATES = [
 #: Share of a template's distinct words that a block must contain.
 CONTAINED = 0.9
 
+#: Words that a run may have beyond the template's: a comment mark on each line, or "as published by ...".
+SPARE = 10
+
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _BLOCK_END = r"\n+|(?<=[.!?])\s+"
@@ -88,10 +94,42 @@ def _prefixes(spark: SparkSession, order: list[str]) -> tuple[DataFrame, list[st
             rows.append(F.struct(
                 F.lit(word).alias("word"), F.lit(label).alias("label"), F.lit(place).alias("place"),
                 F.lit(needed).alias("needed"), F.array(*map(F.lit, words)).alias("words"),
+                F.lit(len(text.split()) + SPARE).alias("run"),
             ))
     return spark.range(1).select(F.inline(F.array(*rows))), sorted(first)
 
 
+def _around(text: Column, first: list[str]) -> Column:
+    """For each place of a first word: the word, and the words before and from it that a run with it can reach."""
+    reach = max(len(template.split()) for _, template in TEMPLATES) + SPARE
+
+    def places(words: Column) -> Column:
+        def place(word: Column, at: Column) -> Column:
+            before = F.slice(words, F.greatest(at - reach + 2, F.lit(1)), F.least(at, F.lit(reach - 1)))
+            return F.when(word.isin(first), F.struct(word.alias("word"), before.alias("before"), F.slice(words, at + 1, reach).alias("after")))
+
+        return F.array_compact(F.transform(words, place))
+
+    # A one-element array names the words once, so that the text isn't split again for each of them.
+    return F.transform(F.array(F.split(_lowered(text), _GAP)), places)[0]
+
+
+def _matching_runs(read: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``row, label, share`` for runs of words that match a template."""
+    held = lambda words: F.size(F.array_intersect("words", words))
+    before = F.slice("before", F.greatest(F.size("before") - F.col("run") + 2, F.lit(1)), F.col("run") - 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("run") + 1, F.lit(1)))
+    return (
+        read.select("row", F.inline("around"))
+        .join(prefixes, "word")
+        .withColumn("near", F.concat(before, F.slice("after", F.lit(1), F.col("run"))))
+        .filter(held(F.col("near")) >= F.col("needed"))
+        .withColumn("both", F.array_max(F.transform(starts, lambda start: held(F.slice("near", start, F.col("run"))))))
+        .filter("both >= needed")
+        .select("row", "label", (F.col("both") / F.size("words")).alias("share"))
+    )
+
+
 def license_notices(documents: DataFrame) -> DataFrame:
     """One row for each row of ``documents (doc_id, text)``: the licenses that its text names.
 
@@ -99,7 +137,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
     labels, score``: the number of words, of places of the fixed phrases, the
     words at which the first and last of them start (from 0, null without any),
     the labels of those phrases, these and the labels of all matching templates
-    (sorted arrays), and the largest share of a template that one block
+    (sorted arrays), and the largest share of a template that one matching block
     contains, 1 for a phrase and 0 if nothing matches.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
@@ -129,6 +167,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
             ).alias("last_word"),
             F.array_compact(F.array(*(_named(label) for label in sorted(PHRASES)))).alias("phrase_labels"),
             F.when(has_first, blocks).alias("blocks"),
+            F.when(has_first, _around(text, first)).alias("around"),
         )
     )
     read = written(read.withColumn("n_phrases", F.greatest("n_phrases", F.lit(0))), "license-blocks")
@@ -143,8 +182,10 @@ def license_notices(documents: DataFrame) -> DataFrame:
         .filter(F.least(F.size("words") - F.col("place"), F.size("own") - F.col("at")) >= F.col("needed"))
         .withColumn("both", both)
         .filter("both >= needed")
+        .select("row", "label", (F.col("both") / F.size("words")).alias("share"))
+        .union(_matching_runs(read, prefixes))
         .groupBy("row")
-        .agg(F.collect_set("label").alias("matched"), F.max(F.col("both") / F.size("words")).alias("share"))
+        .agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
     )
     return read.join(matched, "row", "left").select(
         "doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from fxpanes.llm.license_scan import CONTAINED, PHRASES, TEMPLATES, license_notices
+from fxpanes.llm.license_scan import CONTAINED, PHRASES, SPARE, TEMPLATES, license_notices
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -24,10 +24,13 @@ def searched(text):
                 places.append(i)
                 phrases.add(label)
     labels, share = set(phrases), 1.0 if places else 0.0
-    for block in re.split(r"\n+|(?<=[.!?])[ \t\n\x0b\f\r]+", text):
-        for label, template in TEMPLATES:
-            own = set(template.split())
-            part = len(own & set(words_of(block))) / len(own)
+    blocks = [set(words_of(block)) for block in re.split(r"\n+|(?<=[.!?])[ \t\n\x0b\f\r]+", text)]
+    for label, template in TEMPLATES:
+        own = set(template.split())
+        run = len(template.split()) + SPARE
+        near = [i for i, word in enumerate(words) if word in own]
+        for block in blocks + [set(words[i : i + run]) for i in near]:
+            part = len(own & block) / len(own)
             if part >= CONTAINED:
                 labels.add(label)
                 share = max(share, part)
@@ -54,3 +57,30 @@ def test_equals_a_plain_search(spark):
     for i, text in enumerate(rows):
         assert got[i] == searched(text), text
     assert license_notices(docs.limit(0)).count() == 0
+
+
+WRAPPED = {
+    "mit": """
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction.""",
+    "bsd": """
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:""",
+    "apache-2": """
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/""",
+    "gpl-2": """
+dnl it under the terms of the GNU General Public License as published by
+dnl the Free Software Foundation; either version 2 of the License, or""",
+}
+
+
+def test_wrapped_notices(spark):
+    rows = [(label, "x = 1\n" * 50 + text + "\ny = 2" * 50) for label, text in WRAPPED.items()]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score >= CONTAINED) for r in license_notices(docs).collect()}
+    assert got == {i: ([label], True) for i, (label, _) in enumerate(rows)}
