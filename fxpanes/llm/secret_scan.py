@@ -2,11 +2,11 @@
 
 Three forms are known: values assigned to a password, key or token, access key
 ids, and long hexadecimal strings. Beyond them, every long token that could
-encode random bytes is a candidate. Its encoding (hexadecimal, base 32 or base
-64) is inferred from its characters, and three tests ask whether they look
-drawn at random from that encoding's alphabet: a chi-squared test that all
-symbols are equally likely, a runs test above and below the middle of the
-alphabet, and a test of serial correlation.
+encode random bytes is a candidate. Its encoding (hexadecimal, also in groups as in
+a UUID, base 32, digits with letters of one case, or base 64) is inferred from its
+characters, and three tests ask whether they look drawn at random from that
+encoding's alphabet: a chi-squared test that all symbols are equally likely, a runs
+test above and below the middle of the alphabet, and a test of serial correlation.
 
 Candidates shown not to be random are discarded, the others are secrets. How
 small a p-value must be follows from all candidates of the corpus of about the
@@ -37,7 +37,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 
 #: Alphabets in the order of the values their symbols encode.
 HEXADECIMAL = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 #: P-values are counted by their power of two, up to this one.
@@ -78,11 +79,17 @@ def _tail(z: Column) -> Column:
 def randomness(token: Column) -> Column:
     """The least p-value of the three tests, times three: small if the token is not random."""
     body = F.regexp_replace(token, "=+$", "")
-    hexadecimal = body.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    base32 = body.rlike("^[A-Z2-7]+$")
-    alphabet = F.when(hexadecimal, HEXADECIMAL).when(base32, BASE32).otherwise(BASE64)
-    plain = F.when(hexadecimal, F.lower(body)).otherwise(F.translate(body, "-_", "+/"))
-    symbols = F.length(alphabet).cast("double")
+    joined = F.translate(body, "-_", "")
+    # Digits in groups are dates and numbers, and a few hexadecimal digits between dashes are no key.
+    grouped = body.rlike("^([0-9a-f_-]+|[0-9A-F_-]+)$") & body.rlike("[A-Fa-f]") & (F.length(joined) >= 20)
+    one_case = grouped | body.rlike("^([a-z0-9]+|[A-Z0-9]+)$")
+    plain = F.when(one_case, F.lower(joined)).otherwise(F.translate(body, "-_", "+/"))
+    alphabet = (
+        F.when(~one_case, BASE64)
+        .when(plain.rlike("^[0-9a-f]+$"), HEXADECIMAL)
+        .when(plain.rlike("^[a-z2-7]+$"), BASE32)
+        .otherwise(BASE36)
+    )
 
     def tests(read: Column) -> Column:
         values, m = read["values"], read["symbols"]
@@ -98,9 +105,13 @@ def randomness(token: Column) -> Column:
         serial = products / ((m * m - 1) / 12) / F.sqrt(n - 1)
         return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial))))
 
-    values = F.transform(F.split(plain, ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
-    # A one-element array names the values once, so that the tests don't derive them again.
-    return F.transform(F.array(F.struct(values.alias("values"), symbols.alias("symbols"))), tests)[0]
+    def decoded(t: Column) -> Column:
+        values = F.transform(F.split(t["plain"], ""), lambda c: (F.instr(t["alphabet"], c) - 1).cast("double"))
+        return F.struct(values.alias("values"), F.length(t["alphabet"]).cast("double").alias("symbols"))
+
+    # One-element arrays name the alphabet and the values once, so that later steps don't derive them again.
+    inferred = F.array(F.struct(plain.alias("plain"), alphabet.alias("alphabet")))
+    return F.transform(F.transform(inferred, decoded), tests)[0]
 
 
 def _power(p: Column) -> Column:

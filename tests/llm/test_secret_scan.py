@@ -62,6 +62,25 @@ def test_random_tokens(spark):
     assert sum(r[0] < 0.05 for r in chances) < 0.15 * len(drawn)
 
 
+def flagged(spark, tokens):
+    """The tokens reported in a corpus that also holds as many regular ones."""
+    regular = [f"/var/lib/application-data/cache-{i:04d}/index" for i in range(len(tokens))]
+    rows = [(t, f"see {t} here") for t in tokens + regular]
+    found = with_secrets(spark.createDataFrame(rows, "token string, text string").coalesce(1)).collect()
+    return {r.token for r in found if r.secrets}
+
+
+def test_random_tokens_of_one_case(spark):
+    rng = random.Random(6)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    run = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    kinds = [[run(letters, 38) + "27" for _ in range(150)] for letters in [lower + digits, (lower + digits).upper(), lower + "234567"]]
+    kinds.append(["-".join(run(digits + "abcdef", n) for n in (8, 4, 4, 4, 12)) for _ in range(150)])
+    found = flagged(spark, [*sum(kinds, []), "2021-03-01-0000-0001-0002-0003-0004", "-" * 34 + "1a"])
+    assert all(len(found & set(kind)) > 0.95 * len(kind) for kind in kinds)
+    assert len(found - set(sum(kinds, []))) == 0
+
+
 def test_redaction(spark):
     rows = [("a password=hunter2x, é token: 'abcdef12' z", 1), (None, 2), ("", 3), ("clean text", 4)]
     docs = spark.createDataFrame(rows, "text string, secrets int")
