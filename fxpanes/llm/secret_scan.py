@@ -39,7 +39,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 HEXADECIMAL = "0123456789abcdef"
 BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
 BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+BASE64 = LETTERS + "0123456789+/"
 
 #: P-values are counted by their power of two, up to this one.
 LEAST_POWER = 64
@@ -85,7 +86,8 @@ def randomness(token: Column) -> Column:
     one_case = grouped | body.rlike("^([a-z0-9]+|[A-Z0-9]+)$")
     plain = F.when(one_case, F.lower(joined)).otherwise(F.translate(body, "-_", "+/"))
     alphabet = (
-        F.when(~one_case, BASE64)
+        F.when(~one_case & body.rlike("^[A-Za-z]+$"), LETTERS)
+        .when(~one_case, BASE64)
         .when(plain.rlike("^[0-9a-f]+$"), HEXADECIMAL)
         .when(plain.rlike("^[a-z2-7]+$"), BASE32)
         .otherwise(BASE36)
@@ -127,8 +129,8 @@ def _with_candidates(texts: DataFrame, text: str) -> DataFrame:
     """Adds ``__known``, spans of the known forms, and ``__tested``, further candidates with their p-values."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     known = F.concat(*(_spans(whole, kind, *form) for kind, form in FORMS.items()))
-    # Twenty encoded symbols without any digit are rare in every encoding but common in prose.
-    apart = lambda span: span["value"].rlike("[0-9]") & ~F.exists(
+    # Letters of one case, or with a capital only at the start, are words: too short for the tests to tell from random letters.
+    apart = lambda span: span["value"].rlike("[0-9]|[a-z].*[A-Z]") & ~F.exists(
         "__known", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"])
     )
     return (

@@ -81,6 +81,15 @@ def test_random_tokens_of_one_case(spark):
     assert len(found - set(sum(kinds, []))) == 0
 
 
+def test_random_letters(spark):
+    rng = random.Random(7)
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    tokens = ["".join(rng.choice(lower + lower.upper()) for _ in range(32)) for _ in range(150)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "internationalizations", "getDocumentationForTheGivenInterface"]
+    found = flagged(spark, tokens + words)
+    assert len(found & set(tokens)) > 0.95 * len(tokens) and not found & set(words)
+
+
 def test_redaction(spark):
     rows = [("a password=hunter2x, é token: 'abcdef12' z", 1), (None, 2), ("", 3), ("clean text", 4)]
     docs = spark.createDataFrame(rows, "text string, secrets int")
