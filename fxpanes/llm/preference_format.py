@@ -40,17 +40,20 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     common_turns, prompt, chosen, chosen_learned, rejected, rejected_learned``.
     Spans count characters of their completion from 0, ends are exclusive.
 
-    Turns are alike if role and text are. A null role or text counts as empty; a
-    repeated turn number keeps the smallest role and text; turns without pair,
-    side or number are left out. If one conversation continues the other, or one
+    Turns are alike if role and text are. A null role or text counts as empty;
+    different turns with one number follow each other by role and text, exact
+    repeats count once; turns without pair, side or number are left out. If one conversation continues the other, or one
     is missing, the shorter completion is empty; equal conversations leave both
     empty. Other columns are ignored; an empty table gives an empty result.
     """
     said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    of_side = lambda preferred: F.array_sort(F.collect_set(F.when(preferred, said)))
     by_turn = (
         turns.dropna(subset=["pair_id", "preferred", "turn"])
         .groupBy("pair_id", "turn")
-        .agg(F.min(F.when(F.col("preferred"), said)).alias("x"), F.min(F.when(~F.col("preferred"), said)).alias("y"))
+        .agg(of_side(F.col("preferred")).alias("x"), of_side(~F.col("preferred")).alias("y"))
+        .select("pair_id", "turn", F.posexplode(F.arrays_zip("x", "y")).alias("place", "said"))
+        .select("pair_id", F.struct("turn", "place").alias("turn"), "said.x", "said.y")
     )
     parted = F.when(~F.col("x").eqNullSafe(F.col("y")), F.col("turn"))
     pairs = by_turn.groupBy("pair_id").agg(

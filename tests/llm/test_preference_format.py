@@ -56,3 +56,14 @@ def test_null_words(spark):
     row = preference_examples(spark.createDataFrame(rows, "pair_id int, preferred boolean, turn int, role string, text string")).first()
     assert (row.common_turns, row.prompt, row.rejected) == (1, "<||>\n<|end|>\n", "")
     assert row.chosen == "<|assistant|>\n<|end|>\n"
+
+
+def test_different_turns_with_one_number(spark):
+    rows = [
+        (1, True, 0, "user", "b"), (1, True, 0, "user", "a"), (1, True, 0, "user", "a"), (1, True, 1, "assistant", "c"),
+        (1, False, 0, "user", "a"), (1, False, 0, "user", "d"),
+    ]
+    row = preference_examples(spark.createDataFrame(rows, "pair_id int, preferred boolean, turn int, role string, text string")).first()
+    assert (row.common_turns, row.prompt) == (1, "<|user|>\na<|end|>\n")
+    assert row.chosen == "<|user|>\nb<|end|>\n<|assistant|>\nc<|end|>\n"
+    assert row.rejected == "<|user|>\nd<|end|>\n"
