@@ -130,7 +130,7 @@ def _with_candidates(texts: DataFrame, text: str) -> DataFrame:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     known = F.concat(*(_spans(whole, kind, *form) for kind, form in FORMS.items()))
     # Letters of one case, or with a capital only at the start, are words: too short for the tests to tell from random letters.
-    apart = lambda span: span["value"].rlike("[0-9]|[a-z].*[A-Z]") & ~F.exists(
+    apart = lambda span: span["value"].rlike("[0-9]|^[^a-z]*[a-z].*[A-Z]") & ~F.exists(
         "__known", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"])
     )
     return (
