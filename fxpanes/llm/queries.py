@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of one folder.
 
 Each job takes a session and the folder that holds ``documents``, ``labels``,
-``benchmark`` and ``embeddings``, runs over whole tables and returns one row per
-document or, for the search, per query and rank. Long results such as token
+``benchmark``, ``embeddings`` and ``pages``, runs over whole tables and returns one row
+per document or page, or a ranked list. Long results such as token
 ids are given as digests, so that runs can be compared.
 """
 
@@ -16,6 +16,8 @@ from fxpanes.llm.bpe_codec import decoded, encoded, vocabulary_path
 from fxpanes.llm.decontamination import contamination
 from fxpanes.llm.jaccard_join import near_duplicate_classes
 from fxpanes.llm.license_scan import license_notices
+from fxpanes.llm.main_text import with_main_text
+from fxpanes.llm.phrase_mining import phrase_collocations
 from fxpanes.llm.secret_scan import KINDS, span_list, with_secrets
 from fxpanes.llm.slot_sharding import sharded
 from fxpanes.llm.topk_search import largest_inner_products
@@ -148,3 +150,14 @@ def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page, with its number of characters."""
+    pages = with_main_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def mine_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words keep together the most."""
+    return phrase_collocations(read_table(spark, tables, "documents").select("lang", "text"))
