@@ -31,7 +31,7 @@ LONGEST = 4
 #: One document in so many is in the sample.
 SAMPLED = 8
 #: Phrases that a task adds up before it hands their counts over.
-HELD = 1 << 22
+HELD = 1 << 20
 
 #: Bytes that end a piece of text, and with it every phrase.
 ENDS = np.zeros(256, bool)
