@@ -133,7 +133,7 @@ def _counts(texts: DataFrame, proposed: Proposals | None = None, counted: Propos
 
 def _frequent(texts: DataFrame, min_count: int) -> DataFrame:
     """``key, size, n`` of every phrase that occurs ``min_count`` times or more, and of size 0 the words by language."""
-    sample = texts.filter(F.crc32(F.col("text").cast("binary")) % SAMPLED == 0)
+    sample = _sample(texts, SAMPLED)
     # Half of what a phrase that is just frequent enough has in the sample on average.
     proposed, counted = Proposals(_counts(sample).filter(F.col("n") * 2 * SAMPLED >= min_count)), None
     frequent = None
@@ -148,8 +148,27 @@ def _frequent(texts: DataFrame, min_count: int) -> DataFrame:
         proposed, counted = more, proposed
 
 
+def _sample(texts: DataFrame, one_in: int) -> DataFrame:
+    """About one text in so many, the same ones each time."""
+    return texts if one_in == 1 else texts.filter(F.crc32(F.col("text").cast("binary")) % one_in == 0)
+
+
 def _spelt_out(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key, lang, phrase`` for the ``keys``."""
+    """``key, lang, phrase`` for the ``keys``.
+
+    Every task spells all phrases that it meets. So small samples go first, and all
+    texts are searched only for what they lack.
+    """
+    spelt = None
+    for one_in in (SAMPLED**2, SAMPLED, 1):
+        found = written(_spelt_in(_sample(texts, one_in), keys).join(keys, "key", "left_semi"), "spelt-phrases")
+        keys = keys.join(found, "key", "left_anti")
+        spelt = found if spelt is None else spelt.union(found)
+    return spelt
+
+
+def _spelt_in(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, lang, phrase`` for those of the ``keys`` that the texts hold, and a few more by chance."""
     wanted = Proposals(keys)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
