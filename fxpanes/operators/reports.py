@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -98,3 +98,82 @@ def average_gaps(quotes: DataFrame, duration: int = 10) -> DataFrame:
             missing.alias("missing_windows"),
         )
     )
+
+
+def feed_sessions(quotes: DataFrame, pause_minutes: int = 10) -> DataFrame:
+    """``venue, session_start, session_end, quote_count``: bursts of quotes ended by a pause.
+
+    A quote that comes ``pause_minutes`` or more after its venue's last one opens a new
+    session. Venue codes that differ only in letter case are one venue, in upper case.
+    Quotes are first counted per minute, so that a busy venue is a row for each minute.
+    """
+    minute = F.floor(F.unix_micros("ts") / _MICROS_PER_MINUTE)
+    minutes = quotes.groupBy(F.upper("venue").alias("venue"), minute.alias("minute")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy("venue").orderBy("minute")
+    paused = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= pause_minutes * _MICROS_PER_MINUTE
+    sessions = minutes.withColumn("opens", F.coalesce(paused, F.lit(False)).cast("int")).withColumn("session", F.sum("opens").over(in_order))
+    return (
+        sessions.groupBy("venue", "session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("quote_count"))
+        .drop("session")
+    )
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def spread_report(quotes: DataFrame) -> DataFrame:
+    """``venue, currency, day, quote_count, avg_spread_bp`` with all subtotals, columns totalled over being null.
+
+    A quote's spread is relative to its mid price, in hundredths of a per cent.
+    Quotes count whose prices are finite, positive and at most twice each other. They
+    are summed once; the subtotals add up those sums.
+    """
+    bid, ask = F.col("bid"), F.col("ask")
+    sound = (bid > 0) & (ask > 0) & (bid <= 2 * ask) & (ask <= 2 * bid) & (F.greatest(bid, ask) < float("inf"))
+    day = quotes.where(sound).select("venue", "currency", utc_day("ts").alias("day"), (20000 * (ask - bid) / (ask + bid)).alias("spread"))
+    sums = day.groupBy("venue", "currency", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("spread").alias("spread"))
+    return (
+        sums.cube("venue", "currency", "day")
+        .agg(F.sum("n").alias("quote_count"), (F.sum("spread") / F.sum("n")).alias("avg_spread_bp"))
+        .where("quote_count is not null")
+    )
+
+
+def smoothed_mid_price(quotes: DataFrame, half_life_minutes: int = 10) -> DataFrame:
+    """``venue, currency, ts, smoothed_mid``: the mean of all mid prices so far, older ones weighing less.
+
+    A quote's weight halves with every ``half_life_minutes`` of age. Quotes with a missing
+    or infinite price are removed.
+
+    A series is cut into blocks of six half-lives. Within a block, weighted sums run on
+    from quote to quote; what went before comes from the sums of the last twelve
+    blocks, beyond which weights are below 2^-66 of a new quote's.
+    """
+    block_length = 6 * half_life_minutes * _MICROS_PER_MINUTE
+    at = F.unix_micros("ts")
+    finite = (F.abs("bid") < float("inf")) & (F.abs("ask") < float("inf"))
+    moments = (
+        drop_unfixable_prices(quotes)
+        .where(finite)
+        .groupBy(*SERIES, F.floor(at / block_length).alias("block"), "ts")
+        .agg(F.sum((F.col("bid") + F.col("ask")) / 2).alias("mid"), F.count(F.lit(1)).alias("n"))
+        .withColumn("growth", F.pow(F.lit(2.0), F.pmod(at, F.lit(block_length)) * 6 / block_length))
+        .select(*SERIES, "block", "ts", (F.col("mid") * F.col("growth")).alias("mid"), (F.col("n") * F.col("growth")).alias("n"))
+    )
+    blocks = moments.groupBy(*SERIES, "block").agg(F.sum("mid").alias("mid"), F.sum("n").alias("n"))
+    recent = F.collect_list(F.struct("block", "mid", "n")).over(
+        Window.partitionBy(*SERIES).orderBy("block").rangeBetween(-12, -1)
+    )
+    faded = lambda c: F.aggregate(
+        "recent", F.lit(0.0), lambda total, b: total + b[c] * F.pow(F.lit(2.0), (b["block"] - F.col("block")) * 6)
+    ).alias(f"{c}_before")
+    before = blocks.select(*SERIES, "block", recent.alias("recent")).select(*SERIES, "block", faded("mid"), faded("n"))
+    so_far = Window.partitionBy(*SERIES, "block").orderBy("ts")
+    running = moments.withColumn("mid", F.sum("mid").over(so_far)).withColumn("n", F.sum("n").over(so_far))
+    mean = (F.col("mid") + F.col("mid_before")) / (F.col("n") + F.col("n_before"))
+    return running.join(before, [*SERIES, "block"]).select(*SERIES, "ts", mean.alias("smoothed_mid"))

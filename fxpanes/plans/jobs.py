@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxpanes.functions.times import utc_iso_millis
+from fxpanes.operators.aggregates import format_result
 from fxpanes.operators.aggregates import group_by_window as _group_by_window
 from fxpanes.operators.aggregates import window_average as _window_average
 from fxpanes.operators.lines import ingest_report, quote_line_rejects as _quote_line_rejects
@@ -25,11 +26,19 @@ from fxpanes.operators.quotes import (
     series_key as _series_key,
 )
 from fxpanes.operators.windows import assign_windows as _assign_windows
+from fxpanes.operators.market import best_price
+from fxpanes.operators.market import crossed_venues as _crossed_venues
 from fxpanes.operators.reports import average_gaps, price_bars, spread_ranking
+from fxpanes.operators.reports import feed_sessions as _feed_sessions
+from fxpanes.operators.reports import smoothed_mid_price as _smoothed_mid_price
+from fxpanes.operators.reports import spread_report as _spread_report
+from fxpanes.operators.standing import time_weighted_average as _time_weighted_average
 from fxpanes.plans.file_to_table import file_to_table as _file_to_table
 from fxpanes.plans.file_to_table import file_to_table_by_date
 from fxpanes.plans.moving_average import moving_average as _moving_average
 from fxpanes.plans.moving_average import moving_spread
+from fxpanes.plans.spread_summaries import spread_quantiles as _spread_quantiles
+from fxpanes.plans.spread_summaries import spread_summaries
 from fxpanes.runtime import fresh_folder, fresh_name
 from fxpanes.sinks.table import RESULT_SCHEMA, write_table
 from fxpanes.sinks.window_files import read_window_files, write_per_window
@@ -327,3 +336,41 @@ def moving_average_to_window_files(spark: SparkSession, tables: str) -> DataFram
         F.try_to_timestamp(part(5), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")).alias("window_timestamp"),
     )
 
+
+
+# ------------------------------------------------------------- whole market
+
+
+def time_weighted_average(spark: SparkSession, tables: str) -> DataFrame:
+    """GBP/USD mean bid and ask per series and 10/1 window, weighted by the time that quotes stood."""
+    return format_result(_time_weighted_average(_filter_pair(typed_quotes(spark, tables))))
+
+
+def market_best_price(spark: SparkSession, tables: str) -> DataFrame:
+    """The market's highest GBP/USD bid and lowest ask at every change."""
+    return best_price(_filter_pair(typed_quotes(spark, tables)))
+
+
+def crossed_venues(spark: SparkSession, tables: str) -> DataFrame:
+    """GBP/USD bids above another venue's ask within a second."""
+    return _crossed_venues(_filter_pair(typed_quotes(spark, tables)))
+
+
+def feed_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each venue's bursts of quotes, ended by pauses of ten minutes."""
+    return _feed_sessions(typed_quotes(spark, tables))
+
+
+def spread_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean relative spread by venue, pair and day, with every subtotal."""
+    return _spread_report(typed_quotes(spark, tables))
+
+
+def smoothed_mid_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Each GBP/USD series' mid price, older quotes weighing half as much every ten minutes."""
+    return _smoothed_mid_price(_filter_pair(typed_quotes(spark, tables)))
+
+
+def spread_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 95th percentile of GBP/USD spreads, answered from a stored table of daily summaries."""
+    return _spread_quantiles(_stored(spark, spread_summaries(_filter_pair(typed_quotes(spark, tables))), "spread_summaries"))
