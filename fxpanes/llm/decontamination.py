@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxpanes.llm.row_numbers import numbered
 from fxpanes.llm.words import ALPHANUMERIC, HashFilter, Words, shingles, slices, split_words
 from fxpanes.runtime import written
 
@@ -193,6 +194,8 @@ def _covered(spans: Column) -> Column:
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that share no window with the benchmark, all columns kept."""
-    flagged = contamination(documents, benchmark, window).filter("contaminated").select("doc_id").distinct()
-    return documents.join(flagged, "doc_id", "left_anti").select(documents.columns)
+    """The rows that share no window with the benchmark, all columns kept; ids may repeat or be null."""
+    rows, row = numbered(documents)
+    found = contamination(rows.select(F.col(row).alias("doc_id"), "text"), benchmark, window)
+    flagged = found.filter("contaminated").select(F.col("doc_id").alias(row))
+    return rows.join(flagged, row, "left_anti").select(documents.columns)

@@ -13,7 +13,8 @@ The join works on sets of 64-bit n-gram hashes:
 
 Groups of copies are not expanded into all pairs. Every prefix n-gram first
 links its holders with one of them, the one whose prefix it leads the most;
-only holders that are still in different components are then paired.
+only holders that are still in different components are then paired, and of these
+only those whose place for the n-gram leaves room for a partner.
 
 The order by rarity comes from counts of all documents' n-grams in a table of
 fixed size. It decides how many pairs are looked at, never which are found.
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxpanes.llm.components import components
+from fxpanes.llm.row_numbers import numbered
 from fxpanes.llm.words import SPACED, HashFilter, mix, shingles, slices, split_words
 from fxpanes.runtime import written
 
@@ -114,6 +116,16 @@ def _may_match(left: str, right: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
 
 
+def _largest_partner(percent: int) -> Column:
+    """The largest set that a ``holder`` can be linked with through the n-gram at its place.
+
+    What two texts of one template share comes late in both prefixes. Then no
+    partner is left that is large enough, and such holders need no pairing at all.
+    """
+    n, place = F.col("holder.n"), F.col("holder.place")
+    return ((100 + percent) * (n - place) - percent * n) / percent
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, spreads: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the ``pairs (a, b)`` whose whole sets are similar enough."""
     own = lambda side: spreads.select(*(F.col(c).alias(f"{c}_{side}" if c != "doc_id" else side) for c in spreads.columns))
@@ -201,10 +213,14 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
     apart = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     apart = written(apart.select("gram"), "grams-apart")
     placed = written(placed.join(apart, "gram", "left_semi"), "parted-grams")
-    left, right = (placed.select("gram", F.col("holder").alias(s), F.col("component").alias(f"in_{s}")) for s in "xy")
+    side = lambda s, least: placed.filter(_largest_partner(percent) >= least).select(
+        "gram", F.col("holder").alias(s), F.col("component").alias(f"in_{s}")
+    )
+    n = F.col("holder.n")
+    smaller, larger = side("x", n), side("y", percent * n / 100)
     rest = (
-        left.join(right, "gram")
-        .filter((F.col("in_x") < F.col("in_y")) & _may_match("x", "y", percent))
+        smaller.join(larger, "gram")
+        .filter((F.col("in_x") != F.col("in_y")) & (F.col("x.n") <= F.col("y.n")) & _may_match("x", "y", percent))
         .select(*pair(F.col("x.doc_id"), F.col("y.doc_id")))
         .distinct()
         .join(checked, ["a", "b"], "left_anti")
@@ -218,7 +234,13 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 8
 
 
 def one_of_each_class(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their class, all columns kept."""
-    classes = near_duplicate_classes(documents, size, percent)
-    copies = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One row of each class of near copies, all columns kept.
+
+    Rows are judged one by one: repeated rows are copies of each other, and ids may
+    repeat or be null. Texts without words are in no class, so all of them stay. An
+    empty table gives an empty one.
+    """
+    rows, row = numbered(documents)
+    classes = near_duplicate_classes(rows.select(F.col(row).alias("doc_id"), "text"), size, percent)
+    copies = classes.filter("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return rows.join(copies, row, "left_anti").select(documents.columns)

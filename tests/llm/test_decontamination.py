@@ -47,16 +47,16 @@ def test_equals_the_search_of_every_window(spark):
     bench = spark.createDataFrame([(i, t, 0) for i, t in items], "item_id long, text string, n int")
     result = contamination(docs, bench, window=4)
     got = sorted((r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in result.collect())
-    expected = []
+    expected, clean = [], []
     for doc_id, text in documents:
         n, hit, ids = searched(text, items, 4)
         expected.append((doc_id, n, hit, ids, hit > 0))
+        clean += [] if hit else [(doc_id, text, "x", 1)]
     assert got == sorted(expected)
 
     kept = without_contaminated(docs, bench, window=4)
     assert kept.columns == docs.columns
-    flagged = {row[0] for row in expected if row[4]}
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _ in documents if d not in flagged)
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, clean))
 
 
 def test_empty_tables(spark):
@@ -64,3 +64,10 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in contamination(docs, bench).collect()] == [(1, 3, 0, [], False)]
     assert contamination(docs.limit(0), spark.createDataFrame([(1, "one")], bench.schema)).count() == 0
+
+
+def test_rows_stay_or_go_by_themselves(spark):
+    items = spark.createDataFrame([(1, "the quick brown fox")], "item_id int, text string")
+    rows = [(1, "see The Quick brown fox run"), (1, "clean"), (None, "the quick brown fox"), (None, None), (2, "clean")]
+    kept = without_contaminated(spark.createDataFrame(rows, "doc_id int, text string"), items)
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[1], rows[3], rows[4]]))

@@ -62,6 +62,24 @@ def test_equals_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c in expected if i == c]
 
 
+def test_rows_stay_or_go_by_themselves(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"else{i}" for i in range(60))
+    rows = [(1, text), (1, other), (None, text), (None, "alone"), (2, text), (2, text), (3, None), (None, "")]
+    kept = one_of_each_class(spark.createDataFrame(rows, "row int, text string").coalesce(1))
+    assert kept.columns == ["row", "text"]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[0], rows[1], rows[3], rows[6], rows[7]]))
+
+
+def test_pages_of_one_template(spark):
+    """Texts that share most words, but too few to be linked, next to some that share enough; made up for the test."""
+    rng = random.Random(9)
+    template = [f"shared{i}" for i in range(92)]
+    rows = [(i, " ".join(template + [f"own{rng.randrange(10**9)}" for _ in range(4 if i < 8 else 10)])) for i in range(60)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == all_pairs_classes(rows, 5, 80)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_classes(docs).count() == 0
