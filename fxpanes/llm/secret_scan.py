@@ -34,6 +34,8 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+#: A part of a path, address or name: a word, perhaps in camel case or with a number behind it, or a number.
+PART = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]*(?:[A-Z][a-z]+){0,5}[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8})(?![A-Za-z0-9])"
 
 #: Alphabets in the order of the values their symbols encode.
 HEXADECIMAL = "0123456789abcdef"
@@ -130,8 +132,12 @@ def _with_candidates(texts: DataFrame, text: str) -> DataFrame:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     known = F.concat(*(_spans(whole, kind, *form) for kind, form in FORMS.items()))
     # Letters of one case, or with a capital only at the start, are words: too short for the tests to tell from random letters.
-    apart = lambda span: span["value"].rlike("[0-9]|^[^a-z]*[a-z].*[A-Z]") & ~F.exists(
-        "__known", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"])
+    # The same holds for paths and addresses, whose parts are all words or numbers.
+    path = lambda value: value.rlike("[+/_-]") & ~F.regexp_replace(value, PART, "").rlike("[A-Za-z0-9]")
+    apart = lambda span: (
+        span["value"].rlike("[0-9]|^[^a-z]*[a-z].*[A-Z]")
+        & ~path(span["value"])
+        & ~F.exists("__known", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"]))
     )
     return (
         texts.withColumn("__known", known)

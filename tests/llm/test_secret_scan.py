@@ -90,6 +90,14 @@ def test_random_letters(spark):
     assert len(found & set(tokens)) > 0.95 * len(tokens) and not found & set(words)
 
 
+def test_ordinary_addresses_are_no_secrets(spark):
+    rng = random.Random(8)
+    words = "org config model build java news docs user guide getItem images Index release python data archive api v2 item42 blog".split()
+    paths = ["/".join(rng.choices(words, k=rng.randint(4, 7))) + f"-{rng.randint(1990, 2030)}" for _ in range(2000)]
+    found = flagged(spark, [p for p in paths if len(p) >= 20])
+    assert len(found & set(paths)) < 0.005 * len(paths)
+
+
 def test_redaction(spark):
     rows = [("a password=hunter2x, é token: 'abcdef12' z", 1), (None, 2), ("", 3), ("clean text", 4)]
     docs = spark.createDataFrame(rows, "text string, secrets int")
