@@ -106,6 +106,24 @@ def start_current_averages(
     return changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(replace).start()
 
 
+def start_repairable_table(
+    averages: DataFrame, table: str, checkpoint: str, *, database_location: str | None = None
+) -> StreamingQuery:
+    """Append a streaming moving average with its ``quote_count`` to a table whose rows can be corrected later.
+
+    The table is partitioned by ``micro_batch``; ``streamed_count`` keeps what the stream
+    had counted. See :func:`fxpanes.plans.repair.repair_table`.
+    """
+    rows = averages.withColumn("streamed_count", F.col("quote_count"))
+    schema = T.StructType(rows.schema.fields + [T.StructField("micro_batch", T.LongType())])
+    prepare_table(averages.sparkSession, table, schema, database_location=database_location, partition_by="micro_batch")
+
+    def store(closed: DataFrame, micro_batch: int) -> None:
+        replace_partitions(closed.withColumn("micro_batch", F.lit(micro_batch).cast("bigint")), table)
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store).start()
+
+
 def late_quotes(quotes: DataFrame, latest: int | None, duration: int, slide: int, delay_minutes: int) -> DataFrame:
     """The ``quotes`` that came after a window of theirs had closed, with ``watermark`` and ``windows_missed``.
 
