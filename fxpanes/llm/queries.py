@@ -37,9 +37,11 @@ def training_labels(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "labels").filter(~held_out())
 
 
-def shard_documents(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
+def shard_documents(spark: SparkSession, tables: str, shards: int = 16, map_folder: str | None = None) -> DataFrame:
     """Documents dealt out to shards of nearly equal bytes.
 
+    With ``map_folder`` a later run keeps most documents where the last one put them.
+
     ``slot`` is the document's number within its shard, ``virtual_slot`` the
     fixed slot that its id hashes to. The sizes decide which shard holds a slot,
     so ``grown_shard``, which a law by key would give, is null.
@@ -48,7 +50,7 @@ def shard_documents(spark: SparkSession, tables: str, shards: int = 16) -> DataF
     sizes = read_table(spark, tables, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    return sharded(sizes, shards).select(
+    return sharded(sizes, shards, map_folder=map_folder).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fxpanes.runtime import written
+from fxpanes.runtime import fresh_folder
 
 SLOTS = 4096
 
@@ -46,9 +47,10 @@ def rebalanced(current: SlotMap, sizes: dict[int, int], shards: int, tolerance:
     Each edit narrows the gap between the fullest and the emptiest shard by
     moving one slot, or by exchanging a slot for a smaller one. It ends when the
     gap is within ``tolerance`` of the mean or no edit narrows it. Slots without
-    records stay. The work depends on the number of slots, not of records.
+    records stay, and those of shards that are no more are dealt out in turn.
+    The work depends on the number of slots, not of records.
     """
-    placed = list(current.shards)
+    placed = [shard if shard < shards else slot % shards for slot, shard in enumerate(current.shards)]
     held: list[dict[int, int]] = [{} for _ in range(shards)]
     for slot, size in sizes.items():
         held[placed[slot]][slot] = size
@@ -77,13 +79,32 @@ def rebalanced(current: SlotMap, sizes: dict[int, int], shards: int, tolerance:
         totals[empty] += moved
 
 
-def stored(spark: SparkSession, versions: list[SlotMap]) -> DataFrame:
-    """The map's versions as a table ``version, virtual_slot, shard`` in the shared folder."""
-    rows = [(v.version, slot, shard) for v in versions for slot, shard in enumerate(v.shards)]
-    return written(spark.createDataFrame(rows, "version int, virtual_slot int, shard int"), "slot-map")
+_MAP = "version int, virtual_slot int, shard int"
 
 
-def sharded(records: DataFrame, shards: int, key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
+def latest_map(spark: SparkSession, folder: str) -> SlotMap | None:
+    """The latest version of the map kept in ``folder``; None where there is none yet."""
+    try:
+        versions = spark.read.schema(_MAP).parquet(folder)
+        rows = versions.join(versions.agg(F.max("version").alias("version")), "version").collect()  # a row a slot
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if not rows:
+        return None
+    return SlotMap(rows[0].version, [row.shard for row in sorted(rows, key=lambda row: row.virtual_slot)])
+
+
+def add_version(spark: SparkSession, folder: str, slot_map: SlotMap) -> None:
+    """Add one version to the map kept in ``folder``, as one file, so it is there whole or not at all."""
+    rows = [(slot_map.version, slot, shard) for slot, shard in enumerate(slot_map.shards)]
+    spark.createDataFrame(rows, _MAP).coalesce(1).write.mode("append").parquet(folder)
+
+
+def sharded(
+    records: DataFrame, shards: int, key: str = "doc_id", slots: int = SLOTS, map_folder: str | None = None
+) -> DataFrame:
     """``records (key, size, ...)`` with their shard, balanced by the sum of ``size``.
 
     Adds ``virtual_slot``, ``map_version``, ``shard`` and ``place``, the record's
@@ -91,30 +112,40 @@ def sharded(records: DataFrame, shards: int, key: str = "doc_id", slots: int = S
     other there, so places are counted slot by slot in parallel and shifted by
     what precedes the slot.
 
+    ``map_folder`` keeps the map's versions. A later run starts from the latest one
+    and edits only what the new sizes or another number of shards ask for, so most
+    records stay where they were; its number of slots holds then. One run at a
+    time may use the folder. Without it the map starts afresh.
+
     The key should be unique: records that repeat it stay together. Null sizes
     count as 0. Columns of ``records`` with the added names are replaced. An
     empty table gives an empty result.
     """
     spark = records.sparkSession
-    slotted = with_slot(records.drop("map_version", "shard", "place"), key, slots)
+    folder = map_folder or fresh_folder(spark, "slot-map")
+    current = latest_map(spark, folder) if map_folder else None
+    if current is None:
+        current = first_map(shards, slots)
+        add_version(spark, folder, current)
+    slotted = with_slot(records.drop("map_version", "shard", "place"), key, len(current.shards))
     held = slot_sizes(slotted).collect()  # a row for each slot at most
-    first = first_map(shards, slots)
-    latest = rebalanced(first, {row.virtual_slot: row.bytes or 0 for row in held}, shards)
-    slot_map = stored(spark, [first, latest]).filter(F.col("version") == latest.version)
+    latest = rebalanced(current, {row.virtual_slot: row.bytes or 0 for row in held}, shards)
+    if latest.shards == current.shards:
+        latest = current
+    else:
+        add_version(spark, folder, latest)
 
     before, passed = [], [0] * shards
     for row in sorted(held, key=lambda r: r.virtual_slot):
         shard = latest.shards[row.virtual_slot]
-        before.append((row.virtual_slot, passed[shard]))
+        before.append((row.virtual_slot, latest.version, shard, passed[shard]))
         passed[shard] += row.records
-    offsets = spark.createDataFrame(before, "virtual_slot int, passed long")
-    placed = F.broadcast(slot_map.join(offsets, "virtual_slot"))  # a row for each slot at most
+    placed = spark.createDataFrame(before, "virtual_slot int, map_version int, shard int, passed long")
 
     in_slot = Window.partitionBy("virtual_slot").orderBy(key)
     return (
         slotted.withColumn("place", F.row_number().over(in_slot).cast("long"))
-        .join(placed, "virtual_slot")
+        .join(F.broadcast(placed), "virtual_slot")  # a row for each slot at most
         .withColumn("place", F.col("place") + F.col("passed") - 1)
-        .withColumnRenamed("version", "map_version")
         .drop("passed")
     )

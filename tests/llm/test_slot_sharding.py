@@ -36,5 +36,26 @@ def test_an_edit_moves_only_what_it_must():
     assert 200 < len(moved) < 300 and {grown.shards[s] for s in moved} == {16}
 
 
+def test_a_later_run_starts_from_the_stored_map(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(1, 5000)) for i in range(6000)]
+    folder = str(tmp_path / "slot-map")
+
+    def dealt(count, shards):
+        records = spark.createDataFrame(rows[:count], "doc_id long, size long")
+        return {r.doc_id: (r.shard, r.map_version) for r in sharded(records, shards, map_folder=folder).collect()}
+
+    first = dealt(5900, 8)
+    assert dealt(5900, 8) == first
+    larger = dealt(6000, 8)
+    assert {version for _, version in larger.values()} == {3}
+    assert sum(larger[i][0] != first[i][0] for i in first) < 0.03 * len(first)
+    fewer = dealt(6000, 7)
+    assert {shard for shard, _ in fewer.values()} == set(range(7))
+    assert sum(fewer[i][0] != larger[i][0] for i in larger if larger[i][0] < 7) < 0.05 * len(larger)
+    totals = [sum(size for i, size in rows if fewer[i][0] == shard) for shard in range(7)]
+    assert max(totals) - min(totals) < 0.01 * sum(totals) / 7
+
+
 def test_empty_table(spark):
     assert sharded(spark.createDataFrame([], "doc_id long, size long"), 4).count() == 0
