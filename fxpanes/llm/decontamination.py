@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanes.llm.row_numbers import numbered
@@ -29,7 +29,7 @@ from fxpanes.runtime import written
 SHINGLE = 3
 
 _WINDOWS = "item_id string, words array<string>, size int, token bigint, token_size int, offset int"
-_PLACES = "array<struct<token: bigint, token_size: int, start: int, before: int, around: array<string>>>"
+_PLACES = "array<struct<token: bigint, token_size: int, before: int, around: array<string>, starts: array<int>>>"
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -60,9 +60,9 @@ _PLACE_TYPE = pa.list_(
         [
             ("token", pa.int64()),
             ("token_size", pa.int32()),
-            ("start", pa.int32()),
             ("before", pa.int32()),
             ("around", pa.list_(pa.string())),
+            ("starts", pa.list_(pa.int32())),
         ]
     )
 )
@@ -96,27 +96,48 @@ def _token_counts(texts: DataFrame, wanted: HashFilter, sizes: list[int]) -> Dat
     return texts.mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _spaced(words: Words) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and where each begins."""
+    begins = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
+    text = np.full(begins[-1], ord(" "), np.uint8)
+    inside = np.ones(len(text), bool)
+    inside[begins[1:] - 1] = False
+    text[inside] = words.lowered[words.lowered != 0]
+    return text.tobytes(), begins
+
+
 def _places(documents: DataFrame, wanted: HashFilter, sizes: list[int], window: int) -> DataFrame:
-    """Each document's word count and the places of wanted shingles with the words around them."""
+    """Each document's word count and the places of wanted shingles with the words around them.
+
+    Places of one document with the same words around them share one entry, so a
+    long text that repeats itself stays small. A shingle shorter than ``SHINGLE``
+    is a whole window and needs no words around it.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), ALPHANUMERIC)
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            text = None
             for size, places, tokens in _matches(words, wanted, sizes):
+                if not len(places):
+                    continue
+                if text is None:
+                    text, begins = _spaced(words)
                 owners = np.searchsorted(words.bounds, places, "right") - 1
-                for place, token, owner in zip(places.tolist(), tokens.tolist(), owners.tolist()):
-                    low = max(int(words.bounds[owner]), place - window + size)
-                    high = min(int(words.bounds[owner + 1]), place + window)
-                    found[owner].append(
-                        {
-                            "token": token,
-                            "token_size": size,
-                            "start": place - int(words.bounds[owner]),
-                            "before": place - low,
-                            "around": [words.text(i) for i in range(low, high)],
-                        }
-                    )
+                first, last = words.bounds[owners], words.bounds[owners + 1]
+                reach = window - size if size == SHINGLE else 0
+                low, high = np.maximum(first, places - reach), np.minimum(last, places + size + reach)
+                columns = (owners, places - low, begins[low], begins[high] - 1, tokens, places - first)
+                same: dict[tuple[int, int, bytes], list[int]] = {}
+                for owner, before, begin, end, token, start in zip(*(column.tolist() for column in columns)):
+                    around = text[begin:end]
+                    starts = same.get((owner, before, around))
+                    if starts is None:
+                        starts = same[owner, before, around] = []
+                        place = {"token": token, "token_size": size, "before": before, "starts": starts}
+                        found[owner].append(place | {"around": around.decode("utf-8", "replace").split(" ")})
+                    starts.append(start)
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(found, _PLACE_TYPE)],
                 ["doc_id", "n_words", "places"],
@@ -165,10 +186,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         .join(prefixes, ["token", "token_size"])
         .filter(F.col("before") >= F.col("offset"))
         .filter(F.slice("around", F.col("before") - F.col("offset") + 1, F.col("size")) == F.col("words"))
-        .select("row", "item_id", (F.col("start") - F.col("offset")).alias("start"), "size")
+        .select("row", "item_id", "offset", "size", F.explode("starts").alias("start"))
+        .withColumn("start", F.col("start") - F.col("offset"))
+        .withColumn("end", F.col("start") + F.col("size"))
     )
-    hit = hits.groupBy("row").agg(
-        _covered(F.collect_set(F.struct("start", "size"))).alias("n_hit"),
+    # Words of a span that no span before it has covered.
+    earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("end") - F.greatest("start", F.max("end").over(earlier))
+    hit = hits.withColumn("new", F.greatest(F.lit(0), new)).groupBy("row").agg(
+        F.sum("new").alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
@@ -181,18 +207,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     )
 
 
-def _covered(spans: Column) -> Column:
-    """Number of words inside any of one document's spans."""
-    zero = F.struct(F.lit(0).alias("reach"), F.lit(0).cast("bigint").alias("n"))
-
-    def add(state: Column, span: Column) -> Column:
-        end = span["start"] + span["size"]
-        new = F.greatest(F.lit(0), end - F.greatest(span["start"], state["reach"]))
-        return F.struct(F.greatest(end, state["reach"]).alias("reach"), (state["n"] + new).alias("n"))
-
-    return F.aggregate(F.array_sort(spans), zero, add, lambda state: state["n"])
-
-
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows that share no window with the benchmark, all columns kept; ids may repeat or be null."""
     rows, row = numbered(documents)

@@ -59,6 +59,16 @@ def test_equals_the_search_of_every_window(spark):
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, clean))
 
 
+def test_long_texts_that_repeat_benchmark_words(spark):
+    # Made up: every word of the first text and every second one of the other begin a window.
+    docs = spark.createDataFrame(
+        [(1, "fox " * 400_000), (2, "the Quick fox ran " * 100_000 + "the quick fox")], "doc_id long, text string"
+    )
+    items = spark.createDataFrame([(1, "fox " * 12), (2, "the quick"), (3, "quick fox ran the quick")], "item_id int, text string")
+    rows = sorted(tuple(r) for r in contamination(docs, items).collect())
+    assert rows == [(1, 400_000, 400_000, ["1"], True), (2, 400_003, 400_002, ["2", "3"], True)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
