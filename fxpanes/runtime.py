@@ -52,3 +52,9 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(spark, name)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

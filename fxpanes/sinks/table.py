@@ -8,6 +8,8 @@ empty table), ``append`` or ``overwrite``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,6 +47,10 @@ def _split_name(table: str) -> tuple[str | None, str]:
     return ".".join(parts[:-1]), parts[-1]
 
 
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
 def prepare_table(
     spark: SparkSession,
     table: str,
@@ -64,9 +70,8 @@ def prepare_table(
     """
     database, _ = _split_name(table)
     if database is not None and not spark.catalog.databaseExists(database):
-        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in database.split("."))
         where = " LOCATION '{}'".format(database_location.replace("'", "\\'")) if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}{where}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{where}")
     if spark.catalog.tableExists(table):
         existing = _columns(spark.table(table).schema)
         wanted = _columns(schema)
@@ -110,7 +115,8 @@ def write_table(
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Write ``df`` into the partitioned ``table``, replacing only the partitions that it has rows for.
 
-    ``df`` may read the table itself: old files go after the new ones are complete.
+    Old files go after the new ones are complete, but before those are in place. A caller
+    that can't produce the partition's rows again uses :func:`switch_partitions`.
     """
     conf, name = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
     before = conf.get(name)
@@ -119,3 +125,23 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         df.write.insertInto(table, overwrite=True)
     finally:
         conf.set(name, before)
+
+
+def switch_partitions(df: DataFrame, table: str, by: str, folder: str) -> dict[date, str]:
+    """Write ``df`` to the new ``folder`` and let the date partitions of ``table`` that it has rows for point there.
+
+    Each partition changes in one step of the catalog, and no file of the table is
+    removed, so a job that dies on the way leaves every partition old or new, never
+    empty. ``df`` may read the table itself. Returns the place of each new partition.
+    """
+    spark = df.sparkSession
+    df.repartition(by).write.partitionBy(by).parquet(folder)
+    days = [row[0] for row in spark.read.schema(df.schema).parquet(folder).select(by).distinct().collect()]
+    places = {day: f"{folder}/{by}={day}" for day in days}
+    for day, place in places.items():
+        partition = f"PARTITION (`{by}` = DATE '{day}')"
+        location = "LOCATION '{}'".format(place.replace("\\", "\\\\").replace("'", "\\'"))
+        spark.sql(f"ALTER TABLE {_quoted(table)} ADD IF NOT EXISTS {partition} {location}")
+        spark.sql(f"ALTER TABLE {_quoted(table)} {partition} SET {location}")
+    spark.catalog.refreshTable(table)
+    return places

@@ -4,13 +4,16 @@
 rows of the windows they touch. :func:`start_late_report` lists what a moving
 average with a watermark leaves out.
 
-Both write each micro-batch by replacing partitions of their table, so a
+Both write each micro-batch as whole partitions of their table, so a
 micro-batch that is repeated after a restart changes nothing. A session that has
 read such a table before calls ``spark.catalog.refreshTable`` to see its new files.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fxpanes.functions.times import minus_one_milli
 from fxpanes.operators.quotes import DEFAULT_PAIR, QUOTE_COLUMNS, drop_bad_prices, filter_pair, parse_quotes
 from fxpanes.operators.windows import WindowShape, window_column
-from fxpanes.sinks.table import RESULT_SCHEMA, prepare_table, replace_partitions
+from fxpanes.runtime import remove_own
+from fxpanes.sinks.table import RESULT_SCHEMA, prepare_table, replace_partitions, switch_partitions
 
 MINUTE = 60_000_000
 
@@ -71,6 +75,9 @@ def start_current_averages(
     in the state store, because no quote is too late, and each micro-batch hands
     over only the windows it changed. The table is partitioned by the day of
     ``window_timestamp`` in UTC, so only the days of changed windows are written anew.
+    They go to new folders beside the checkpoint, to which the table then switches day
+    by day; a stop at any point loses no row. A day's earlier folder is removed once
+    replaced, if this run wrote it.
     """
     prepare_table(
         lines.sparkSession, table, CURRENT_SCHEMA, database_location=database_location, partition_by="window_date"
@@ -93,6 +100,8 @@ def start_current_averages(
     key = ["venue", "currency", "window_timestamp", "window_date"]
     values = [name for name in CURRENT_SCHEMA.names if name not in key]
 
+    places: dict[date, str] = {}
+
     def replace(rows: DataFrame, micro_batch: int) -> None:
         rows = rows.persist()
         rows.sparkSession.catalog.refreshTable(table)
@@ -100,7 +109,11 @@ def start_current_averages(
         # Counts only grow, so the row with the larger count covers all quotes so far.
         latest = F.max_by(F.struct(*values), "quote_count").alias("latest")
         merged = stored.select(CURRENT_SCHEMA.names).union(rows).groupBy(*key).agg(latest).select(*key, "latest.*")
-        replace_partitions(merged.select(CURRENT_SCHEMA.names), table)
+        folder = f"{checkpoint.rstrip('/')}-days/{micro_batch}-{uuid.uuid4().hex[:12]}"
+        for day, place in switch_partitions(merged.select(CURRENT_SCHEMA.names), table, "window_date", folder).items():
+            if day in places:
+                remove_own(rows.sparkSession, places[day])
+            places[day] = place
         rows.unpersist()
 
     return changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(replace).start()

@@ -8,10 +8,11 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fxpanes.plans.repair import repaired_averages
-from fxpanes.sinks.table import TableSchemaMismatch
+from fxpanes.sinks.table import TableSchemaMismatch, switch_partitions
 from fxpanes.streaming.corrections import (
     late_quotes,
     start_current_averages,
@@ -53,6 +54,37 @@ def test_later_files_correct_stored_windows_across_a_restart(spark, tmp_path):
     assert catch_up() == [(2.0, 2, 1, 3), (4.0, 1, 1, 1), (7.0, 1, 3, 3)]
 
 
+def test_a_stop_between_two_days_loses_nothing(spark, tmp_path, monkeypatch):
+    table = "interrupted_averages.means"
+
+    def catch_up():
+        lines = watch_landing_folder(spark, str(tmp_path / "landing"))
+        options = {"slide": 10, "database_location": str(tmp_path / "db")}
+        run_until_caught_up(start_current_averages(lines, table, str(tmp_path / "checkpoint"), **options))
+
+    def stored():
+        spark.catalog.refreshTable(table)
+        return [(r.avg_bid_value, r.quote_count) for r in spark.table(table).orderBy("window_timestamp").collect()]
+
+    next_day = "LDN,GBP/USD,2014-01-02 00:01:00.0,{0},{0}".format
+    _land(tmp_path, "2014-01-01", "a.csv", _line("00:01:00", 1), _line("00:11:00", 4), next_day(5), next_day(7))
+    catch_up()
+    assert stored() == [(1.0, 1), (4.0, 1), (6.0, 2)]
+
+    def stop_after_first_day(rows, name, by, folder):
+        switch_partitions(rows.where("window_date = '2014-01-01'"), name, by, folder)
+        raise RuntimeError("stopped")
+
+    _land(tmp_path, "2014-01-02", "b.csv", _line("00:02:00", 3), next_day(9))
+    with monkeypatch.context() as patched:
+        patched.setattr("fxpanes.streaming.corrections.switch_partitions", stop_after_first_day)
+        with pytest.raises(StreamingQueryException):
+            catch_up()
+    assert stored() == [(2.0, 2), (4.0, 1), (6.0, 2)]
+    catch_up()
+    assert stored() == [(2.0, 2), (4.0, 1), (7.0, 3)]
+
+
 def test_current_averages_refuse_a_table_with_other_columns(spark, tmp_path):
     spark.sql(f"CREATE DATABASE current_other LOCATION '{tmp_path / 'db'}'")
     spark.range(1).write.saveAsTable("current_other.means")
