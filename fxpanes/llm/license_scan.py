@@ -22,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxpanes.llm.placing import named_once
 from fxpanes.runtime import written
 
 #: Phrases that name a license when their words stand next to each other.
@@ -100,18 +101,22 @@ def _prefixes(spark: SparkSession, order: list[str]) -> tuple[DataFrame, list[st
 
 
 def _around(text: Column, first: list[str]) -> Column:
-    """For each place of a first word: the word, and the words before and from it that a run with it can reach."""
-    reach = max(len(template.split()) for _, template in TEMPLATES) + SPARE
+    """The surroundings of each first word: the number of words before it, these, the word and those after it.
+
+    They hold all words that a run with the first word can reach, as one text with spaces.
+    Equal surroundings are kept once, so a long text that repeats itself stays small.
+    """
+    reach = max(len(template.split()) for _, template in TEMPLATES) + SPARE - 1
 
     def places(words: Column) -> Column:
         def place(word: Column, at: Column) -> Column:
-            before = F.slice(words, F.greatest(at - reach + 2, F.lit(1)), F.least(at, F.lit(reach - 1)))
-            return F.when(word.isin(first), F.struct(word.alias("word"), before.alias("before"), F.slice(words, at + 1, reach).alias("after")))
+            n_before = F.least(at, F.lit(reach))
+            near = F.slice(words, at - n_before + 1, n_before + 1 + reach)
+            return F.when(word.isin(first), F.concat_ws(" ", n_before.cast("string"), F.array_join(near, " ")))
 
-        return F.array_compact(F.transform(words, place))
+        return F.array_distinct(F.array_compact(F.transform(words, place)))
 
-    # A one-element array names the words once, so that the text isn't split again for each of them.
-    return F.transform(F.array(F.split(_lowered(text), _GAP)), places)[0]
+    return named_once(F.split(_lowered(text), _GAP), places)
 
 
 def _matching_runs(read: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -119,9 +124,19 @@ def _matching_runs(read: DataFrame, prefixes: DataFrame) -> DataFrame:
     held = lambda words: F.size(F.array_intersect("words", words))
     before = F.slice("before", F.greatest(F.size("before") - F.col("run") + 2, F.lit(1)), F.col("run") - 1)
     starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("run") + 1, F.lit(1)))
+    places = (
+        read.select("row", F.explode("around").alias("around"))
+        .select("row", F.split("around", " ").alias("around"))
+        .select("row", "around", F.get("around", F.lit(0)).cast("int").alias("n_before"))
+        .select(
+            "row",
+            F.get("around", F.col("n_before") + 1).alias("word"),
+            F.slice("around", F.lit(2), F.col("n_before")).alias("before"),
+            F.slice("around", F.col("n_before") + 2, F.size("around")).alias("after"),
+        )
+    )
     return (
-        read.select("row", F.inline("around"))
-        .join(prefixes, "word")
+        places.join(prefixes, "word")
         .withColumn("near", F.concat(before, F.slice("after", F.lit(1), F.col("run"))))
         .filter(held(F.col("near")) >= F.col("needed"))
         .withColumn("both", F.array_max(F.transform(starts, lambda start: held(F.slice("near", start, F.col("run"))))))

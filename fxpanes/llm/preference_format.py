@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxpanes.llm.placing import named_once, starts
+
 HEAD, TAIL = "<|{role}|>\n", "<|end|>\n"
 LEARNED_ROLE = "assistant"
 
@@ -20,16 +22,26 @@ LEARNED_ROLE = "assistant"
 def _rendered(turns: Column) -> Column:
     """``text`` of the turns in order, and ``learned``: spans of the assistant's words with their end mark."""
     before, after = HEAD.split("{role}")
-    start = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("learned"))
+    pieces = F.transform(
+        turns,
+        lambda turn: F.struct(
+            F.concat(F.lit(before), turn["role"], F.lit(after)).alias("head"),
+            F.concat(turn["text"], F.lit(TAIL)).alias("said"),
+            (turn["role"] == LEARNED_ROLE).alias("learned"),
+        ),
+    )
+
+    def joined(named: Column) -> Column:
+        begins = starts(F.transform(named, lambda piece: F.length(piece["head"]) + F.length(piece["said"])))
+
+        def span(piece: Column, begin: Column) -> Column:
+            said = begin + F.length(piece["head"])
+            return F.when(piece["learned"], F.struct(said.alias("start"), (said + F.length(piece["said"])).alias("end")))
 
-    def add(state: Column, turn: Column) -> Column:
-        head = F.concat(state["text"], F.lit(before), turn["role"], F.lit(after))
-        text = F.concat(head, turn["text"], F.lit(TAIL))
-        span = F.struct(F.length(head).alias("start"), F.length(text).alias("end"))
-        learned = F.when(turn["role"] == LEARNED_ROLE, F.concat(state["learned"], F.array(span))).otherwise(state["learned"])
-        return F.struct(text.alias("text"), learned.alias("learned"))
+        text = F.array_join(F.transform(named, lambda piece: F.concat(piece["head"], piece["said"])), "")
+        return F.struct(text.alias("text"), F.array_compact(F.zip_with(named, begins, span)).alias("learned"))
 
-    return F.aggregate(turns, start, add)
+    return named_once(pieces, joined)
 
 
 def preference_examples(turns: DataFrame) -> DataFrame:

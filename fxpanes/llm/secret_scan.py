@@ -20,9 +20,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxpanes.llm.placing import BLOCK, before, named_once, starts
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
+#: The place in ``KINDS`` of random tokens, the only kind without a form of its own.
+RANDOM = KINDS.index("random")
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+#: A place behind the end of every text.
+NOWHERE = 2**31 - 1
+
 #: For each known form its pattern, the group that is measured and the characters it needs.
 FORMS = {
     "assign": (
@@ -50,27 +58,44 @@ LEAST_POWER = 64
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of all matches, leftmost first and not overlapping, that are long enough."""
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    between = F.split(text, pattern, -1)
-    pieces = F.arrays_zip(
-        between.alias("gap"),
+    matches = F.struct(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("measured"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("measured"),
     )
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["found"].alias("value")
+    def placed(m: Column) -> Column:
+        gaps = F.slice(m["gaps"], F.lit(1), F.size(m["found"]))
+        begins = starts(F.zip_with(gaps, m["found"], lambda gap, value: gap + F.length(value)))
+        begins = F.zip_with(begins, gaps, lambda at, gap: at + gap)
+        spans = F.zip_with(
+            begins,
+            m["found"],
+            lambda begin, value: F.struct(
+                begin.alias("start"),
+                F.lit(KINDS.index(kind)).alias("kind"),
+                (begin + F.length(value)).alias("end"),
+                value.alias("value"),
+            ),
         )
-        wanted = F.coalesce(F.length(piece["measured"]) >= least, F.lit(False))
-        spans = F.when(wanted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.array_compact(F.zip_with(spans, m["measured"], lambda span, length: F.when(length >= least, span)))
+
+    return F.when(text.rlike(pattern), named_once(matches, placed)).otherwise(F.array().cast(SPANS))
+
+
+def _apart(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap no span of a known form."""
 
-    found = F.aggregate(pieces, start, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    def free(spans: Column) -> Column:
+        of_known = lambda name, none: F.transform(spans, lambda s: F.when(s["kind"] < RANDOM, s[name]).otherwise(none))
+        last_end = before(of_known("end", 0), F.greatest)
+        next_start = F.reverse(before(F.reverse(of_known("start", NOWHERE)), F.least, NOWHERE))
+        after = F.zip_with(spans, last_end, lambda s, end: F.when((s["kind"] == RANDOM) & (s["start"] >= end), s))
+        return F.array_compact(F.zip_with(after, next_start, lambda s, start: F.when(s["end"] <= start, s)))
+
+    # Spans that start alike are sorted by kind, known forms first.
+    together = named_once(F.sort_array(F.concat(known, candidates)), free)
+    return F.when((F.size(known) > 0) & (F.size(candidates) > 0), together).otherwise(candidates)
 
 
 def _tail(z: Column) -> Column:
@@ -134,14 +159,11 @@ def _with_candidates(texts: DataFrame, text: str) -> DataFrame:
     # Letters of one case, or with a capital only at the start, are words: too short for the tests to tell from random letters.
     # The same holds for paths and addresses, whose parts are all words or numbers.
     path = lambda value: value.rlike("[+/_-]") & ~F.regexp_replace(value, PART, "").rlike("[A-Za-z0-9]")
-    apart = lambda span: (
-        span["value"].rlike("[0-9]|^[^a-z]*[a-z].*[A-Z]")
-        & ~path(span["value"])
-        & ~F.exists("__known", lambda own: (own["start"] < span["end"]) & (span["start"] < own["end"]))
-    )
+    no_words = lambda span: span["value"].rlike("[0-9]|^[^a-z]*[a-z].*[A-Z]") & ~path(span["value"])
     return (
         texts.withColumn("__known", known)
-        .withColumn("__tested", F.filter(_spans(whole, "random", CANDIDATE, 0, 20), apart))
+        .withColumn("__tested", F.filter(_spans(whole, "random", CANDIDATE, 0, 20), no_words))
+        .withColumn("__tested", _apart(F.col("__tested"), F.col("__known")))
         .withColumn(
             "__tested", F.transform("__tested", lambda s: F.struct(s.alias("span"), _power(randomness(s["value"])).alias("power")))
         )
@@ -196,18 +218,39 @@ def span_list(spans: Column) -> Column:
     )
 
 
-def redacted(texts: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """``texts`` with every secret replaced by ``mark``; texts without any stay as they are."""
-    found = with_secrets(texts, text, name="__secrets")
-    whole = F.col(text)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def _joined(whole: Column, kept: Column, mark: str) -> Column:
+    """The ``kept`` stretches of a text, structs of ``start`` and ``end`` in order, with ``mark`` between them.
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(whole, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
-        new = span["start"] >= state["at"]
-        out = F.when(new, F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    Finding a place means reading the text up to it. So a block of stretches is cut
+    out first, and each stretch is then found within it.
+    """
 
-    rest = lambda state: F.concat(state["out"], F.substring(whole, state["at"] + 1, F.length(whole)))
-    clean = F.when(F.size("__secrets") > 0, F.aggregate("__secrets", start, cut, rest)).otherwise(whole)
+    def blocks(named: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(named) - 1) / BLOCK).cast("int"))
+        own = F.transform(places, lambda place: F.slice(named, place * BLOCK + 1, F.lit(BLOCK)))
+
+        def cut(block: Column) -> Column:
+            begin = block[0]["start"]
+            part = F.substring(whole, begin + 1, F.element_at(block, -1)["end"] - begin)
+            stretch = lambda text, s: F.substring(text, s["start"] - begin + 1, s["end"] - s["start"])
+            return named_once(part, lambda text: F.array_join(F.transform(block, lambda s: stretch(text, s)), mark))
+
+        return F.array_join(F.transform(own, cut), mark)
+
+    return named_once(kept, blocks)
+
+
+def redacted(texts: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """``texts`` with every secret replaced by ``mark``; texts without any stay as they are.
+
+    Secrets that overlap share one mark.
+    """
+    found = with_secrets(texts, text, name="__secrets")
+    whole, spans = F.col(text), F.col("__secrets")
+    stretch = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    last_end = before(F.transform(spans, lambda s: s["end"]), F.greatest)
+    gaps = F.zip_with(spans, last_end, lambda s, end: F.when(s["start"] >= end, stretch(end, s["start"])))
+    rest = stretch(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(whole))
+    kept = F.concat(F.array_compact(gaps), F.array(rest))
+    clean = F.when(F.size(spans) > 0, _joined(whole, kept, mark)).otherwise(whole)
     return found.withColumn(text, clean).select(texts.columns)
