@@ -39,6 +39,7 @@ from fxpanes.plans.moving_average import moving_average as _moving_average
 from fxpanes.plans.moving_average import moving_spread
 from fxpanes.plans.spread_summaries import spread_quantiles as _spread_quantiles
 from fxpanes.plans.spread_summaries import spread_summaries
+from fxpanes.plans.vetted_quotes import file_to_vetted_quotes as _file_to_vetted_quotes
 from fxpanes.runtime import fresh_folder, fresh_name
 from fxpanes.sinks.table import RESULT_SCHEMA, write_table
 from fxpanes.sinks.window_files import read_window_files, write_per_window
@@ -216,6 +217,13 @@ def file_to_price_bars(spark: SparkSession, tables: str) -> DataFrame:
     return _stored(spark, price_bars(_parse_quotes(landed_lines(spark, tables))), "price_bars")
 
 
+def file_to_vetted_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed lines to a new table of trusted quotes, each once; all other lines go to a table beside it."""
+    table, folder = _fresh_table(spark, "vetted_quotes")
+    _file_to_vetted_quotes(landed_lines(spark, tables), table, f"{table}_quarantine", database_location=folder)
+    return spark.table(table)
+
+
 def _file_job(spark: SparkSession, tables: str, **options) -> DataFrame:
     table, folder = _fresh_table(spark, "moving_average")
     _file_to_table(spark, landed_lines(spark, tables), table, database_location=folder, **options)
