@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +24,7 @@ from fxpanes.operators.quotes import DEFAULT_PAIR, QUOTE_COLUMNS, drop_bad_price
 from fxpanes.operators.windows import WindowShape, window_column
 from fxpanes.runtime import remove_own
 from fxpanes.sinks.table import RESULT_SCHEMA, prepare_table, replace_partitions, switch_partitions
-
-MINUTE = 60_000_000
+from fxpanes.streaming.arrivals import MINUTE, arrival_marks, keep_latest, latest_before
 
 CURRENT_SCHEMA = T.StructType(
     RESULT_SCHEMA.fields
@@ -140,17 +139,10 @@ def start_repairable_table(
 def late_quotes(quotes: DataFrame, latest: int | None, duration: int, slide: int, delay_minutes: int) -> DataFrame:
     """The ``quotes`` that came after a window of theirs had closed, with ``watermark`` and ``windows_missed``.
 
-    ``batch_no`` numbers the arrivals. The watermark of an arrival is the latest
-    quote time of all earlier ones minus the delay; ``latest`` is that time, in
-    microseconds, for arrivals before these quotes. Without earlier quotes nothing
-    is late.
+    ``latest`` and the delay are those of :func:`fxpanes.streaming.arrivals.arrival_marks`.
+    Without earlier quotes nothing is late.
     """
-    # One row per arrival of this micro-batch: the running maximum needs their order.
-    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max("latest").over(earlier), F.lit(latest).cast("bigint"))
-    arrivals = quotes.groupBy("batch_no").agg(F.max(F.unix_micros("ts")).alias("latest"))
-    marks = arrivals.select("batch_no", (before - delay_minutes * MINUTE).alias("mark"))
-
+    marks = arrival_marks(quotes, latest, delay_minutes)
     whole = lambda time: time - F.pmod(time, F.lit(slide * MINUTE))
     ts, length = F.unix_micros("ts"), duration * MINUTE
     last_closed = F.least(F.col("mark") - length, ts)  # start of the last window that has closed, at most ts
@@ -189,14 +181,10 @@ def start_late_report(
     def report(quotes: DataFrame, micro_batch: int) -> None:
         spark = quotes.sparkSession
         quotes = quotes.persist()
-        latest = None
-        if micro_batch > 0:
-            known = spark.read.schema("latest bigint").parquet(f"{times}/{micro_batch - 1}")
-            latest = known.agg(F.max("latest")).first()[0]
+        latest = latest_before(spark, times, micro_batch)
         late = late_quotes(quotes, latest, duration, slide, delay_minutes)
         replace_partitions(late.withColumn("micro_batch", F.lit(micro_batch)).select(LATE_SCHEMA.names), table)
-        now = quotes.select(F.greatest(F.max(F.unix_micros("ts")), F.lit(latest).cast("bigint")).alias("latest"))
-        now.write.mode("append").parquet(f"{times}/{micro_batch}")
+        keep_latest(quotes, latest, times, micro_batch)
         quotes.unpersist()
 
     quotes = drop_bad_prices(filter_pair(parse_quotes(lines, keep=("batch_no",)), pair))
