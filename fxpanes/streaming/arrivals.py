@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxpanes.operators.quotes import DEFAULT_PAIR, drop_bad_prices, parse_quotes
-from fxpanes.runtime import folder_exists, make_folder, publish_folder
+from fxpanes.runtime import folder_exists, make_folder, one_partition_per_core, publish_folder
 
 MINUTE = 60_000_000
 
@@ -79,12 +79,9 @@ def start_arrival_stamps(
         publish_folder(spark, complete, place)
 
     quotes = drop_bad_prices(parse_quotes(lines, keep=("value", "batch_no"), pair=pair))
-    return (
-        quotes.select("value", "batch_no", "ts")
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(stamp)
-        .start()
-    )
+    writer = quotes.select("value", "batch_no", "ts").writeStream.option("checkpointLocation", checkpoint)
+    with one_partition_per_core(lines.sparkSession):
+        return writer.foreachBatch(stamp).start()
 
 
 def stamped_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fxpanes.functions.times import minus_one_milli
 from fxpanes.operators.quotes import DEFAULT_PAIR, QUOTE_COLUMNS, drop_bad_prices, filter_pair, parse_quotes
 from fxpanes.operators.windows import WindowShape, window_column
-from fxpanes.runtime import remove_own
+from fxpanes.runtime import one_partition_per_core, remove_own
 from fxpanes.sinks.table import RESULT_SCHEMA, prepare_table, replace_partitions, switch_partitions
 from fxpanes.streaming.arrivals import MINUTE, arrival_marks, keep_latest, latest_before
 
@@ -115,7 +115,9 @@ def start_current_averages(
             places[day] = place
         rows.unpersist()
 
-    return changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(replace).start()
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    with one_partition_per_core(lines.sparkSession):
+        return writer.foreachBatch(replace).start()
 
 
 def start_repairable_table(
@@ -133,7 +135,8 @@ def start_repairable_table(
     def store(closed: DataFrame, micro_batch: int) -> None:
         replace_partitions(closed.withColumn("micro_batch", F.lit(micro_batch).cast("bigint")), table)
 
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store).start()
+    with one_partition_per_core(averages.sparkSession):
+        return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store).start()
 
 
 def late_quotes(quotes: DataFrame, latest: int | None, duration: int, slide: int, delay_minutes: int) -> DataFrame:
@@ -189,4 +192,5 @@ def start_late_report(
 
     quotes = drop_bad_prices(filter_pair(parse_quotes(lines, keep=("batch_no",)), pair))
     quotes = quotes.select(*QUOTE_COLUMNS, F.col("batch_no").cast("bigint"))
-    return quotes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report).start()
+    with one_partition_per_core(lines.sparkSession):
+        return quotes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report).start()
