@@ -6,13 +6,14 @@ All quotes and files here are made up for the tests.
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fxpanes.plans.repair import repaired_averages
-from fxpanes.sinks.table import TableSchemaMismatch, switch_partitions
+from fxpanes.sinks.table import TableSchemaMismatch, prepare_table, switch_partitions
 from fxpanes.streaming.corrections import (
     late_quotes,
     start_current_averages,
@@ -140,3 +141,14 @@ def test_repair_replaces_short_rows_and_adds_missing_windows(spark):
     )
     rows = repaired_averages(streamed, lines, duration=10, slide=10).orderBy("window_timestamp").collect()
     assert [(r.avg_bid_value, r.quote_count, r.streamed_count) for r in rows] == [(2.0, 2, 1), (5.5, 1, 1), (7.0, 1, 0)]
+
+
+def test_many_tasks_write_a_large_day(spark, scratch):
+    """The files of one day are as many as the tasks that held its rows."""
+    name = "large_day.results"
+    schema = spark.range(0).selectExpr("id", "DATE '2014-01-01' AS day").schema
+    prepare_table(spark, name, schema, database_location=str(scratch / "db"), partition_by="day")
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "DATE '2014-01-01' AS day")
+    [place] = switch_partitions(rows, name, "day", str(scratch / "days")).values()
+    assert len(list(Path(place).glob("*.parquet"))) == 4
+    assert spark.table(name).count() == 400
