@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fxpanes.functions.prices import exact_mean, price_units
 from fxpanes.functions.times import minus_one_milli
 from fxpanes.operators.quotes import drop_bad_prices, drop_unfixable_prices
-from fxpanes.operators.windows import WindowShape, assign_windows
+from fxpanes.operators.windows import MICROS_PER_MINUTE, WindowShape, assign_windows, windows_of_panes
 
 SERIES = ("venue", "currency")
 WINDOW_BOUNDS = ("window_start", "window_end")
@@ -122,9 +122,15 @@ def window_average(
     pane = F.window(F.col("ts"), f"{shape.pane} minutes").getField("start")
     cols = [F.count(F.lit(1)).alias("_n")] + [parts[k].alias(f"_{k}") for k in wanted]
     panes = quotes.withColumn("_pane", pane).groupBy(*keys, "_pane").agg(*cols)
-    windowed = assign_windows(panes, shape.duration, shape.slide, ts_col="_pane")
+    windowed, per_window = windows_of_panes(panes, keys, shape, "_pane")
     sums = [F.sum("_n").alias("_n")] + [F.sum(f"_{k}").alias(f"_{k}") for k in wanted]
-    grouped = windowed.groupBy(*keys, *WINDOW_BOUNDS).agg(*sums)
+    start = F.col("window_micros")
+    grouped = windowed.groupBy(*per_window).agg(*sums).withColumns(
+        {
+            "window_start": F.timestamp_micros(start),
+            "window_end": F.timestamp_micros(start + shape.duration * MICROS_PER_MINUTE),
+        }
+    )
     if scale is None:
         return _finish(grouped, keys, wanted, count, means_from="sums")
     return _finish(grouped, keys, wanted, count, means_from="units", scale=scale)

@@ -13,7 +13,8 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_MINUTE = 60_000_000
+_MINUTES_PER_DAY = 1440
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,35 @@ def assign_windows(
         )
     slot = F.window(F.col(ts_col), _minutes(shape.slide))
     start = slot.getField("start")
-    end = F.timestamp_micros(F.unix_micros(start) + F.lit(shape.duration * _MICROS_PER_MINUTE))
+    end = F.timestamp_micros(F.unix_micros(start) + F.lit(shape.duration * MICROS_PER_MINUTE))
     return (
         df.withColumn("window_start", start)
         .withColumn("window_end", end)
         .where(F.col(ts_col) < F.col("window_end"))
     )
+
+
+def windows_of_panes(panes: DataFrame, keys: tuple[str, ...], shape: WindowShape, pane_col: str) -> tuple[DataFrame, list[str]]:
+    """One row per pane and window containing it, and the columns to group by for one row per ``keys`` and window.
+
+    ``pane_col`` is the start of a pane that tiles the windows. All panes of a series
+    and a day go to one task before they are copied into their windows, so the
+    copies are summed where they arise and neither shuffled nor held beside other tasks' copies.
+    ``window_micros`` is the window's start.
+    """
+    # Windows that start in a day reach into the next one by their duration.
+    day = max(_MINUTES_PER_DAY, shape.duration)
+    near = assign_windows(panes, day + shape.duration, day, ts_col=pane_col).withColumnRenamed("window_start", "_day")
+    near = near.drop("window_end").repartition(*keys, "_day")
+    at, slide = F.unix_micros(pane_col), shape.slide * MICROS_PER_MINUTE
+    first_day = F.unix_micros("_day")
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(shape.windows_per_quote[1] - 1)), lambda i: at - F.pmod(at, F.lit(slide)) - i * F.lit(slide)
+    )
+    held = F.filter(
+        starts,
+        lambda s: (s + shape.duration * MICROS_PER_MINUTE > at)
+        & (s >= first_day)
+        & (s < first_day + day * MICROS_PER_MINUTE),
+    )
+    return near.withColumn("window_micros", F.explode(held)), [*keys, "_day", "window_micros"]

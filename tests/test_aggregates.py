@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fxpanes.operators.aggregates import group_by_window, window_average
 from fxpanes.operators.quotes import series_key
@@ -124,3 +125,15 @@ def test_pane_plan_equals_direct_plan_on_the_quote_table(spark, small_tables, sh
     panes = moving_average(quotes, duration=shape[0], slide=shape[1], scale=5, spread=True, plan="panes")
     assert direct.count() == panes.count()
     assert direct.exceptAll(panes).count() == 0
+
+
+@pytest.mark.parametrize("shape", [(10, 1), (10, 3), (2, 5), (2880, 720), (2000, 700)])
+def test_pane_plan_keeps_windows_across_midnight_whole(spark, shape):
+    times = ["1969-12-31 23:55:30", "1970-01-01 00:03:00", "2014-01-01 23:52:10", "2014-01-01 23:59:59", "2014-01-02 00:00:00", "2014-01-03 00:04:00"]
+    rows = [("LDN", "GBP/USD", time, float(2**i), float(i)) for i, time in enumerate(times)]
+    quotes = spark.createDataFrame(rows, "venue string, currency string, ts string, bid double, ask double")
+    quotes = quotes.withColumn("ts", F.to_timestamp("ts"))
+    panes, direct = (
+        sorted(map(tuple, window_average(quotes, *shape, count=True, plan=plan).collect())) for plan in ("panes", "direct")
+    )
+    assert panes == direct and panes

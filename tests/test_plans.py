@@ -40,6 +40,13 @@ def test_overlapping_windows_are_summed_per_pane_first(spark, small_tables):
     assert _plan(jobs.moving_average_tumbling(spark, small_tables)).count("Exchange") == 1
 
 
+def test_copies_of_panes_are_not_shuffled(spark, small_tables):
+    plan = _plan(jobs.window_average(spark, small_tables))
+    # Printed from the result down: panes are copied into their windows after the last shuffle.
+    assert plan.index("Generate explode") < plan.index("Exchange")
+    assert plan.count("Exchange") == 2
+
+
 def test_line_parsing_splits_each_line_once(spark, small_tables):
     plan = _plan(jobs.parse_quotes(spark, small_tables))
     assert plan.count("split(value") == 1
