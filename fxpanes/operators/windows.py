@@ -107,10 +107,10 @@ def windows_of_panes(panes: DataFrame, keys: tuple[str, ...], shape: WindowShape
     day = max(_MINUTES_PER_DAY, shape.duration)
     near = assign_windows(panes, day + shape.duration, day, ts_col=pane_col).withColumnRenamed("window_start", "_day")
     near = near.drop("window_end").repartition(*keys, "_day")
-    at, slide = F.unix_micros(pane_col), shape.slide * MICROS_PER_MINUTE
+    at, slide = F.unix_micros(pane_col), F.lit(shape.slide * MICROS_PER_MINUTE).cast("bigint")
     first_day = F.unix_micros("_day")
     starts = F.transform(
-        F.sequence(F.lit(0), F.lit(shape.windows_per_quote[1] - 1)), lambda i: at - F.pmod(at, F.lit(slide)) - i * F.lit(slide)
+        F.sequence(F.lit(0), F.lit(shape.windows_per_quote[1] - 1)), lambda i: at - F.pmod(at, slide) - i * slide
     )
     held = F.filter(
         starts,

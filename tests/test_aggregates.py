@@ -127,7 +127,7 @@ def test_pane_plan_equals_direct_plan_on_the_quote_table(spark, small_tables, sh
     assert direct.exceptAll(panes).count() == 0
 
 
-@pytest.mark.parametrize("shape", [(10, 1), (10, 3), (2, 5), (2880, 720), (2000, 700)])
+@pytest.mark.parametrize("shape", [(10, 1), (10, 3), (60, 5), (2, 5), (2880, 720), (2000, 700)])
 def test_pane_plan_keeps_windows_across_midnight_whole(spark, shape):
     times = ["1969-12-31 23:55:30", "1970-01-01 00:03:00", "2014-01-01 23:52:10", "2014-01-01 23:59:59", "2014-01-02 00:00:00", "2014-01-03 00:04:00"]
     rows = [("LDN", "GBP/USD", time, float(2**i), float(i)) for i, time in enumerate(times)]
