group_by_window: gather quotes per minute before filling windows

Symptom: Tasks spill when quotes are gathered into overlapping windows, because each quote is first copied into all ten of its windows and the copies are sorted together.
Evidence: On 10.2 million quotes, six local cores and 2 GB of heap, 478 MB went to disk and 568 MB were shuffled. On 3.4 million quotes 161 MB were shuffled; the largest executor held 1950 MB.
Fix: Quotes are shuffled once, in blocks of a series' time, and gathered per pane of the windows. Each window is read off its first pane and the ones after it.
Effect: at 1 GB of input CPU 731 -> 377 s, shuffle 2.15 -> 0.21 GB, spill 1.40 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 0 -> 117 MB; at 6 GB of input CPU 3153 -> 1296 s, shuffle 12.93 -> 1.29 GB, spill 7.82 -> 1.03 GB, read 1.99 -> 1.99 GB, longest task 81 -> 57 s, peak JVM execution memory of a task 0 -> 369 MB; with hot keys, at 1 GB of input CPU 687 -> 409 s, shuffle 2.15 -> 0.21 GB, spill 1.40 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 0 -> 117 MB.

@@ -1,14 +1,12 @@
 """Windowed aggregates of quotes: means, spreads, counts and gathered groups.
 
-Every aggregate is one ``groupBy`` on the series columns and the window, so
-Spark runs a partial aggregate before the single shuffle and hashes on the
-window as well as the series. A venue that sends a third of all quotes is
-therefore still spread over many tasks, one per window.
+Shuffles hash on the window, or on a block of time, as well as the series. A
+venue that sends a third of all quotes is therefore still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanes.functions.prices import exact_mean, price_units
@@ -20,6 +18,8 @@ SERIES = ("venue", "currency")
 WINDOW_BOUNDS = ("window_start", "window_end")
 BAD_PRICE_POLICIES = ("fail", "drop")
 PLANS = ("direct", "panes")
+#: Blocks of time in which quotes are gathered, in window durations.
+GATHERED_WINDOWS = 24
 
 MISSING_PRICE_MESSAGE = (
     "a selected quote has a missing bid or ask; "
@@ -156,6 +156,11 @@ def _finish(grouped: DataFrame, keys, wanted, count: bool, means_from: str, scal
     return grouped.select(*out)
 
 
+def _minute(ts: str) -> Column:
+    """Whole minutes from the epoch to ``ts``."""
+    return F.floor(F.unix_micros(ts) / MICROS_PER_MINUTE)
+
+
 def group_by_window(
     quotes: DataFrame,
     duration: int = 10,
@@ -168,12 +173,48 @@ def group_by_window(
     prices included, sorted by bid then ask with nulls first and NaN last.
     A group is materialised as one array, so it must fit in a task's memory;
     groups are bounded by one series over one window.
+
+    Quotes are shuffled and sorted once, in blocks of a series' time, and gathered
+    per pane. Each window is then read off the first pane that it holds and those
+    after it, so the copies of a quote in overlapping windows are never held together.
     """
-    windowed = assign_windows(quotes, duration, slide)
-    return windowed.groupBy(*keys, *WINDOW_BOUNDS).agg(
-        F.count(F.lit(1)).alias("quote_count"),
-        F.sort_array(F.collect_list(F.struct("bid", "ask"))).alias("quotes"),
+    shape = WindowShape(duration, slide)
+    block = GATHERED_WINDOWS * duration
+    # Windows that start in a block reach into the next one by their duration.
+    near = assign_windows(quotes, block + duration, block).select(
+        *keys,
+        _minute("window_start").alias("_block"),
+        (F.floor(_minute("ts") / shape.pane) * shape.pane).alias("_pane"),
+        "bid",
+        "ask",
+    )
+    panes = near.repartition(*keys, "_block").groupBy(*keys, "_block", "_pane")
+    panes = panes.agg(F.collect_list(F.struct("bid", "ask")).alias("_quotes"))
+
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_pane")
+    within_reach = in_order.rangeBetween(0, duration - shape.pane)
+    panes = panes.select(
+        *keys,
+        "_block",
+        "_pane",
+        F.lag("_pane").over(in_order).alias("_before"),
+        F.collect_list(F.struct("_pane", "_quotes")).over(within_reach).alias("_panes"),
+    )
+
+    # A pane is the first one in the windows that start after the pane before it.
+    earliest = F.greatest("_block", F.col("_pane") - duration + 1, F.col("_before") + 1)
+    latest = F.least("_pane", F.col("_block") + block - 1)
+    first, last = F.ceil(earliest / slide), F.floor(latest / slide)
+    windows = panes.withColumn("_nth", F.explode(F.when(first <= last, F.sequence(first, last))))
+    start = F.col("_nth") * slide
+    held = F.filter("_panes", lambda pane: pane["_pane"] < start + duration)
+    gathered = windows.select(
+        *keys,
+        F.timestamp_micros(start * MICROS_PER_MINUTE).alias("window_start"),
+        F.timestamp_micros((start + duration) * MICROS_PER_MINUTE).alias("window_end"),
+        F.sort_array(F.flatten(held["_quotes"])).alias("quotes"),
     )
+    return gathered.select(*keys, *WINDOW_BOUNDS, F.size("quotes").cast("bigint").alias("quote_count"), "quotes")
 
 
 def format_result(aggregated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

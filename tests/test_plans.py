@@ -47,6 +47,13 @@ def test_copies_of_panes_are_not_shuffled(spark, small_tables):
     assert plan.count("Exchange") == 2
 
 
+def test_quotes_are_gathered_before_they_are_copied_into_windows(spark, small_tables):
+    plan = _plan(jobs.group_by_window(spark, small_tables))
+    # Printed from the result down: windows are made from gathered panes, after the only shuffle.
+    assert plan.index("Generate explode") < plan.index("ObjectHashAggregate") < plan.index("Exchange")
+    assert plan.count("Exchange") == 1
+
+
 def test_line_parsing_splits_each_line_once(spark, small_tables):
     plan = _plan(jobs.parse_quotes(spark, small_tables))
     assert plan.count("split(value") == 1
