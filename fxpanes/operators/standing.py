time_weighted_average: copy minutes into windows after the last shuffle

Symptom: Tasks spill when minutes of standing prices are copied into the ten windows that hold them, since every copy is a group of its own until it has been shuffled.
Evidence: On 5.1 million quotes with gaps of minutes, six local cores and 2 GB of heap, 1133 MB went to disk and 1959 MB were shuffled. The copying stage alone spilled 1128 MB; its largest task used 334 MB.
Fix: The minutes of a series and a day go to one task before they are copied, as window_average does it, so the copies are summed where they arise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 497 s, shuffle 3.03 -> 0.93 GB, spill 1.24 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 772 -> 303 MB; at 6 GB of input CPU 2610 -> 1870 s, shuffle 20.57 -> 5.83 GB, spill 8.97 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 98 -> 37 s, peak JVM execution memory of a task 3691 -> 841 MB; with hot keys, at 1 GB of input CPU 694 -> 482 s, shuffle 3.03 -> 0.93 GB, spill 1.24 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 772 -> 303 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fxpanes.operators.aggregates import SERIES
 from fxpanes.operators.quotes import drop_unfixable_prices
-from fxpanes.operators.windows import WindowShape, assign_windows
+from fxpanes.operators.windows import WindowShape, windows_of_panes
 
 MINUTE = 60_000_000
 #: Minutes of a block.
@@ -119,11 +119,13 @@ def time_weighted_average(quotes: DataFrame, duration: int = 10, slide: int = 1)
         .agg(*(F.sum(c).alias(c) for c in sums))
         .withColumn("ts", F.timestamp_micros(F.col("pane") * pane))
     )
-    windows = assign_windows(panes, duration, slide).groupBy(*SERIES, "window_start", "window_end").agg(*(F.sum(c).alias(c) for c in sums))
+    windowed, per_window = windows_of_panes(panes, SERIES, shape, "ts")
+    windows = windowed.groupBy(*per_window).agg(*(F.sum(c).alias(c) for c in sums))
+    start = F.col("window_micros")
     return windows.where("quotes > 0").select(
         *SERIES,
-        "window_start",
-        "window_end",
+        F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + shape.duration * MINUTE).alias("window_end"),
         (F.col("bid") / F.col("stood")).alias("avg_bid_value"),
         (F.col("ask") / F.col("stood")).alias("avg_ask_value"),
     )

@@ -48,6 +48,28 @@ def test_a_quote_weighs_as_long_as_it_stood(spark):
     assert got == {60: 2.5, 86_460: 2.0}
 
 
+@pytest.mark.parametrize("shape", [(10, 1), (10, 3), (2, 5), (10, 10)])
+def test_time_weights_are_whole_across_midnight(spark, shape):
+    duration, slide = (60 * minutes for minutes in shape)
+    chance = random.Random(5)
+    times = [86_400 + chance.randrange(-3000, 3000) for _ in range(40)] + [200_000, 200_000]
+    rows = [(chance.choice(["A", "B", None]), time, chance.random(), 1.0) for time in times]
+    standing = defaultdict(dict)
+    for venue, time, bid, _ in rows:
+        if venue:  # quotes without a venue belong to no series
+            standing[venue][time] = max(bid, standing[venue].get(time, 0))
+    expected = {}
+    for venue, bids in standing.items():
+        moments = sorted(bids)
+        for start in {s for t in moments for s in range(t // slide * slide, t - duration, -slide) if s <= t < s + duration}:
+            ends = [*moments[1:], start + duration]
+            stood = [(max(0, min(end, start + duration) - max(t, start)), bids[t]) for t, end in zip(moments, ends)]
+            expected[venue, start] = sum(time * bid for time, bid in stood) / sum(time for time, _ in stood)
+    result = time_weighted_average(quotes(spark, *rows, ("A", 5, None, 1.0), ("A", 5, 1.0, float("nan"))), *shape)
+    got = {(r.venue, seconds(r.window_start)): r.avg_bid_value for r in result.collect()}
+    assert got == pytest.approx(expected)
+
+
 def test_best_price_ends_with_its_quote(spark):
     rows = quotes(spark, ("b", 0, 1.0, 3.0), ("B", 0, 1.0, 2.5), ("A", 599, 2.0, 4.0), ("C", 610, 2.0, 3.0), ("A", 620, 1.5, 4.0))
     got = [(seconds(r.ts), *r[1:]) for r in best_price(rows).orderBy("ts").collect()]

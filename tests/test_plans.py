@@ -45,6 +45,8 @@ def test_copies_of_panes_are_not_shuffled(spark, small_tables):
     # Printed from the result down: panes are copied into their windows after the last shuffle.
     assert plan.index("Generate explode") < plan.index("Exchange")
     assert plan.count("Exchange") == 2
+    weighted = _plan(jobs.time_weighted_average(spark, small_tables))
+    assert weighted.index("Generate explode") < weighted.index("Exchange")
 
 
 def test_quotes_are_gathered_before_they_are_copied_into_windows(spark, small_tables):
