crossed_venues: shuffle the asks once and fewer copies of the bids

Symptom: The search for crossed venues shuffles several times what it reads.
Evidence: On 10.2 million quotes (112 MB of Parquet, six local cores), 1225 MB were written to shuffles and 1273 MB read. On 34 million quotes it was 4601 and 4739 MB. Every use of the asks scanned and shuffled them anew, and each bid was copied three times and shuffled twice.
Fix: The null checks that joins added to some uses of the asks now hold for all, so one shuffle serves them. Buckets are twice as long, so a bid is copied twice, and repeated bids are merged only at the end instead of in a shuffle of their own.
Effect: at 1 GB of input CPU 630 -> 433 s, shuffle 4.30 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.66 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 493 -> 564 MB; at 6 GB of input CPU 2980 -> 1901 s, shuffle 26.88 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 3.98 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 568 -> 417 s, shuffle 4.30 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 493 -> 564 MB.

@@ -81,15 +81,18 @@ def crossed_venues(quotes: DataFrame, seconds: int = 1) -> DataFrame:
     Repeated quotes count once. Among venues with the same lowest ask the first by name
     is given. Quotes with a null or NaN price are removed.
 
-    Asks and bids meet in buckets of that length. A bucket's two lowest asks of different
-    venues rule out nearly all bids first; only the others are compared with single asks.
+    Asks and bids meet in buckets of twice that length, a bid in both buckets that it can
+    reach. A bucket's two lowest asks of different venues rule out nearly all bids first;
+    only the others are compared with single asks.
     """
     length = seconds * SECOND
     quotes = same_venue(drop_unfixable_prices(quotes)).withColumn("at", F.unix_micros("ts"))
-    bucket = F.floor(F.col("at") / length)
-    around = F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket")
-    bids = quotes.select("venue", "at", "bid", around).distinct()
-    asks = quotes.groupBy("venue", "at", bucket.alias("bucket")).agg(F.min("ask").alias("ask"))
+    # Without these the joins would add them to some uses of the asks only, and each use would shuffle them anew.
+    quotes = quotes.where("venue is not null and at is not null")
+    bucket = lambda at: F.floor(at / (2 * length))
+    reached = F.explode(F.sequence(bucket(F.col("at") - length), bucket(F.col("at") + length))).alias("bucket")
+    bids = quotes.select("venue", "at", "bid", reached)
+    asks = quotes.groupBy("venue", "at", bucket(F.col("at")).alias("bucket")).agg(F.min("ask").alias("ask"))
 
     of_venue = asks.groupBy("bucket", "venue").agg(F.min("ask").alias("ask"))
     lowest = of_venue.groupBy("bucket").agg(F.min(F.struct("ask", "venue")).alias("first"))

@@ -89,6 +89,21 @@ def test_crossed_within_exactly_a_second(spark):
     assert got == {("A", 1, 5.0, 4.0, "B"), ("B", 2, 0.5, 0.1, "A"), ("C", 2.000001, 0.5, 0.1, "A")}
 
 
+@pytest.mark.parametrize("reach", [1, 3])
+def test_crossed_bids_are_those_found_one_by_one(spark, reach):
+    chance = random.Random(8)
+    rows = [(chance.choice("aABC"), chance.randrange(-40, 40) / 2, chance.randrange(9) / 4, chance.randrange(4, 12) / 4) for _ in range(90)]
+    expected = set()
+    for venue, time, bid, _ in rows:
+        near = [(ask, other.upper()) for other, t, _, ask in rows if abs(t - time) <= reach and other.upper() != venue.upper()]
+        if near and min(near)[0] < bid:
+            expected.add((venue.upper(), time, bid, *min(near)))
+    # Quotes without a venue or a price neither cross nor are crossed.
+    odd = [(None, 0, 9.0, 0.0), ("D", 0, None, 0.0), ("D", 0, 9.0, float("nan"))]
+    got = [(r.venue, seconds(r.ts), r.bid, r.lowest_ask, r.ask_venue) for r in crossed_venues(quotes(spark, *rows, *rows, *odd), reach).collect()]
+    assert sorted(got) == sorted(expected) and got
+
+
 def test_sessions_break_at_the_pause(spark):
     rows = quotes(spark, ("a", 0, 1.0, None), ("A", 599, 1.0, 1.0), ("A", 1199, 1.0, 1.0), ("A", 1199, 1.0, 1.0), ("B", 3, None, None))
     got = {(r.venue, seconds(r.session_start), seconds(r.session_end), r.quote_count) for r in feed_sessions(rows).collect()}

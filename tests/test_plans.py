@@ -56,6 +56,16 @@ def test_quotes_are_gathered_before_they_are_copied_into_windows(spark, small_ta
     assert plan.count("Exchange") == 1
 
 
+def test_crossed_venues_shuffles_the_asks_once_for_all_their_uses(spark, small_tables):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows reuse only after it has run
+    try:
+        plan = _plan(jobs.crossed_venues(spark, small_tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 2
+
+
 def test_line_parsing_splits_each_line_once(spark, small_tables):
     plan = _plan(jobs.parse_quotes(spark, small_tables))
     assert plan.count("split(value") == 1
